@@ -40,7 +40,7 @@ class Run:
         """Write ``df`` as a new table folder, register it, and read it back."""
         path = self.path(name)
         tables.replace(df, path, partition_by)
-        tables.register(self.spark, self.table(name), path, comment, properties)
+        tables.register(self.spark, self.table(name), path, comment, properties, bool(partition_by))
         return self.spark.table(self.table(name))
 
 

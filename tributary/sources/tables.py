@@ -104,10 +104,12 @@ def register(
     path: str,
     comment: str | None = None,
     properties: Mapping[str, str] | None = None,
+    partitioned: bool = False,
 ) -> None:
     """Point a catalog table at a Parquet folder, with comment and properties.
 
     An existing entry of that name is replaced; the files are never touched.
+    A folder written with ``partitionBy`` has its partitions registered too.
     """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     ddl = f"CREATE TABLE {name} USING parquet LOCATION {_quote(path)}"
@@ -117,6 +119,14 @@ def register(
         props = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in properties.items())
         ddl += f" TBLPROPERTIES ({props})"
     spark.sql(ddl)
+    if partitioned:
+        refresh_partitions(spark, name)
+
+
+def refresh_partitions(spark: SparkSession, name: str) -> None:
+    """Register partition folders added since the table was created or last refreshed."""
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(name)
 
 
 def set_properties(spark: SparkSession, name: str, properties: Mapping[str, str]) -> None:
