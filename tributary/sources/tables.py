@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Declared schemas of the raw inputs; streams need them up front.
@@ -177,3 +178,46 @@ def create_if_absent(spark: SparkSession, name: str, schema: T.StructType, path:
 def list_schemas(spark: SparkSession) -> list[str]:
     """Names of the schemas in the session catalog."""
     return [d.name for d in spark.catalog.listDatabases()]
+
+
+def append_batches(df: DataFrame, path: str, batch_col: str, staging: str) -> list[int]:
+    """Append ``df`` to ``path`` as one write per value of ``batch_col``, in order.
+
+    The input is first laid out once by batch (one pass, one folder per batch
+    under ``staging``); each append then reads only its own folder, so the
+    input is scanned twice in total rather than once per batch.  The batch
+    values are collected to order the appends: one small value per batch.
+    """
+    df.write.mode("overwrite").partitionBy(batch_col).parquet(staging)
+    spark = df.sparkSession
+    staged = spark.read.parquet(staging)
+    batches = sorted(r[0] for r in staged.select(batch_col).distinct().collect())
+    for b in batches:
+        part = staged.filter(staged[batch_col] == b).select(*df.columns)
+        part.write.mode("append").parquet(path)
+    return batches
+
+
+def replace_as_select(spark: SparkSession, name: str, query: DataFrame, path: str) -> None:
+    """Create or replace table ``name`` from a query.
+
+    The rows go to a new folder first; only then is the name pointed at it, so
+    the replaced table is never the one being read.
+    """
+    replace(query, path)
+    register(spark, name, path)
+
+
+def write_partitioned(df: DataFrame, path: str, partition_col: str, sort_cols: list[str],
+                      tiebreak: list[str] | None = None) -> None:
+    """One folder per value of ``partition_col``, rows ordered by ``sort_cols``
+    across and within files so each file covers a narrow range of them.
+
+    Range partitioning on (partition value, sort columns, tiebreak) keeps each
+    task's rows contiguous, so a task writes into one or two folders; the
+    tiebreak (a unique column) lets the range cuts split even a single hot
+    (partition, sort) value over several tasks.
+    """
+    by = [partition_col, *sort_cols, *(tiebreak or [])]
+    laid_out = df.repartitionByRange(*by).sortWithinPartitions(*by)
+    laid_out.write.mode("overwrite").partitionBy(partition_col).parquet(path)
