@@ -34,7 +34,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return float(f"{v:.12g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -60,12 +60,35 @@ def rows_of_duck(con, sql, columns):
     return Counter(tuple(_norm(r[i]) for i in idx) for r in rel.fetchall())
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return ("f", float(f"{v:.5g}"))
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return ("v", repr(v))
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _tolerant_equal(got: Counter, want: Counter) -> bool:
+    a = sorted(got.elements(), key=_coarse)
+    b = sorted(want.elements(), key=_coarse)
+    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+
+
 def assert_same(df, con, sql, columns=None):
-    """The Spark result equals the SQL result as a multiset over ``columns``."""
+    """The Spark result equals the SQL result as a multiset over ``columns``
+    (floating-point values within a relative 1e-9)."""
     columns = list(columns or df.columns)
     got = rows_of_spark(df, columns)
     want = rows_of_duck(con, sql, columns)
-    if got != want:
+    if got != want and not _tolerant_equal(got, want):
         extra = list((got - want).items())[:5]
         missing = list((want - got).items())[:5]
         raise AssertionError(
