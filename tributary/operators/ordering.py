@@ -6,18 +6,18 @@ the data.  The helpers here cut each key's ordered rows into segments instead:
 
 1. ``repartitionByRange`` on (key, order) sorts all rows globally and cuts
    them into contiguous ranges of about equal size, so a hot key is spread
-   over many ranges; the range id becomes the segment number.
+   over many ranges; the range id becomes the segment number.  The numbered
+   rows are checkpointed (a reliable checkpoint in the shared checkpoint
+   folder), because Spark samples range bounds anew for every exchange: every
+   later use must see the same segment of each row, also after an executor
+   loss.
 2. The window runs per (key, segment): every task holds at most one range.
 3. Rows at a segment edge need a value from a neighbouring segment of the same
-   key.  One summary row per (key, segment) carries it; a window over that
-   small table (at most keys + segments rows, a key holding at most one row
-   per segment) passes it to the neighbour, and an equi-join on
-   (key, segment) brings it back.  That join reuses the hash partitioning of
-   step 2, so only the summary side moves.
-
-Range bounds come from Spark's own sample of the data, and the partition a
-row lands in depends only on its (key, order) value, so a recomputed task
-after an executor loss puts every row back into the same segment.
+   key.  One summary row per (key, segment) carries it, and a window over the
+   summary (a key holds at most one row per segment) passes it on.  Only a
+   segment's first key can continue an earlier segment, so at most one carried
+   row per segment is non-empty: that table is bounded by the number of
+   segments and is broadcast back.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tributary.session import work_root
+
 SEGMENT = "_segment"
 
 
@@ -36,10 +38,11 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
 
 def segmented(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
               num_segments: int | None = None) -> DataFrame:
-    """Range-partition by (keys, order) and number each range."""
+    """Range-partition by (keys, order), number each range, and checkpoint."""
+    work_root(df.sparkSession)
     by = _cols(keys) + _cols(order)
     parts = df.repartitionByRange(num_segments, *by) if num_segments else df.repartitionByRange(*by)
-    return parts.withColumn(SEGMENT, F.spark_partition_id())
+    return parts.withColumn(SEGMENT, F.spark_partition_id()).checkpoint(eager=True)
 
 
 def with_neighbor(
@@ -73,9 +76,9 @@ def with_neighbor(
     else:
         summary = seg.groupBy(*keys, SEGMENT).agg(F.max(edge).alias("_edge"))
         carry = F.lag("_edge._v").over(Window.partitionBy(*keys).orderBy(SEGMENT))
-    carried = summary.select(*keys, SEGMENT, carry.alias("_carry"))
+    carried = summary.select(*keys, SEGMENT, carry.alias("_carry")).filter(F.col("_carry").isNotNull())
 
-    joined = within.join(carried, on=[*keys, SEGMENT], how="left")
+    joined = within.join(F.broadcast(carried), on=[*keys, SEGMENT], how="left")
     return joined.withColumn(name, F.coalesce(F.col(name), F.col("_carry"))).drop("_carry", SEGMENT)
 
 
@@ -101,9 +104,11 @@ def with_running_max(
 
     summary = seg.groupBy(*keys, SEGMENT).agg(F.max("_value").alias("_segmax"))
     before = Window.partitionBy(*keys).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select(*keys, SEGMENT, F.max("_segmax").over(before).alias("_carry"))
+    carried = summary.select(*keys, SEGMENT, F.max("_segmax").over(before).alias("_carry")).filter(
+        F.col("_carry").isNotNull()
+    )
 
-    joined = within.join(carried, on=[*keys, SEGMENT], how="left")
+    joined = within.join(F.broadcast(carried), on=[*keys, SEGMENT], how="left")
     return joined.withColumn(name, F.greatest(F.col(name), F.col("_carry"))).drop(
         "_carry", "_value", SEGMENT
     )

@@ -1,0 +1,149 @@
+"""Tumbling-window totals with a watermark judged at each row's arrival.
+
+Spark's built-in ``withWatermark`` tests late rows against the watermark of
+the previous micro-batch, so whether a row counts depends on how arrivals were
+cut into batches: after a quiet spell a row hours late can still be accepted.
+This job applies the definition itself, for any batching:
+
+* the watermark at a row's arrival is the greatest ``event_time`` among rows
+  that arrived up to that instant, minus the delay;
+* a row is late, and dropped, when its window's end is at or before that
+  watermark (its window had closed before it arrived);
+* a window is emitted once, when its end is at or before the watermark after
+  the batch, and its state is dropped then.
+
+Each micro-batch (``foreachBatch``):
+
+1. the watermark at arrival comes from a running ``max`` of event time over
+   the batch in arrival order (``ordering.with_running_max``, split over
+   range segments, so the batch is never funnelled through one task), started
+   from the greatest event time of earlier batches;
+2. on-time rows are summed per (window, key) and merged into the open-window
+   state of the previous batch (a grouped sum, combined map-side);
+3. windows closed by the new watermark go to the output folder of this batch;
+   the rest become the new open-window state.
+
+State and outputs are per-batch folders keyed by batch id, so a replay after a
+failure recomputes the same batch from the same previous state.  The open
+state holds only windows ending after the watermark: it stays bounded.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tributary.operators.ordering import with_running_max
+from tributary.streaming.runner import BatchFolders, Snapshots, committed, drain
+
+OPEN_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("key", T.LongType()),
+        T.StructField("total_amount", T.DoubleType()),
+        T.StructField("rows", T.LongType()),
+    ]
+)
+MARK_SCHEMA = T.StructType([T.StructField("max_event_time", T.TimestampType())])
+
+
+class ArrivalWindows:
+    """Folders of one deployment: open windows, marks, emitted windows, counts."""
+
+    def __init__(self, spark: SparkSession, root: str, length_s: int = 30, delay_s: int = 60):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.length_s = length_s
+        self.delay_s = delay_s
+        self.open = Snapshots(spark, f"{self.root}/open", lambda: spark.createDataFrame([], OPEN_SCHEMA))
+        self.marks = Snapshots(spark, f"{self.root}/marks", lambda: spark.createDataFrame([], MARK_SCHEMA))
+        self.emitted = BatchFolders(spark, f"{self.root}/emitted")
+        self.counts = BatchFolders(spark, f"{self.root}/counts")
+
+    def window_start(self, ts) -> F.Column:
+        secs = F.unix_micros(ts)
+        step = F.lit(self.length_s * 1_000_000)
+        return F.timestamp_micros(secs - F.pmod(secs, step))
+
+    def window_end(self, ts) -> F.Column:
+        return F.timestamp_micros(F.unix_micros(self.window_start(ts)) + F.lit(self.length_s * 1_000_000))
+
+    def step(self, batch: DataFrame, batch_id: int, time_col: str, arrival_col: str, key: str,
+             amount: str) -> None:
+        if committed(self.spark, self.marks.path(batch_id)):
+            return
+        prev_max = self.marks.previous(batch_id).agg(F.max(F.unix_micros("max_event_time"))).first()[0]
+        rows = batch.select(
+            F.col(time_col).alias("t"), F.col(arrival_col).alias("a"), F.col(key).cast("long").alias("key"),
+            F.col(amount).cast("double").alias("amount"),
+        )
+        seen = with_running_max(rows, [], ["a"], F.col("t"), "_seen")
+        if prev_max is not None:
+            seen = seen.withColumn("_seen", F.greatest(F.col("_seen"), F.timestamp_micros(F.lit(prev_max))))
+        mark_at_arrival = F.col("_seen") - F.make_dt_interval(secs=F.lit(float(self.delay_s)))
+        judged = seen.withColumn("late", self.window_end(F.col("t")) <= mark_at_arrival).persist()
+        try:
+            on_time = judged.filter(~F.col("late")).groupBy(self.window_start(F.col("t")).alias("window_start"),
+                                                             "key").agg(
+                F.sum("amount").alias("total_amount"), F.count(F.lit(1)).alias("rows"))
+            merged = (
+                self.open.previous(batch_id).unionByName(on_time)
+                .groupBy("window_start", "key")
+                .agg(F.sum("total_amount").alias("total_amount"), F.sum("rows").cast("long").alias("rows"))
+            )
+            batch_max = judged.agg(F.max(F.unix_micros("t"))).first()[0]
+            known = [v for v in (prev_max, batch_max) if v is not None]
+            new_max = max(known) if known else None
+            end_us = F.unix_micros("window_start") + F.lit(self.length_s * 1_000_000)
+            if new_max is None:
+                closed_now = F.lit(False)
+            else:
+                closed_now = end_us <= F.lit(new_max - self.delay_s * 1_000_000)
+            merged = merged.persist()
+            self.emitted.write(batch_id, merged.filter(closed_now))
+            merged.filter(~closed_now).write.mode("overwrite").parquet(self.open.path(batch_id))
+            self.counts.write(batch_id, judged.agg(
+                F.count(F.lit(1)).alias("rows_read"), F.count_if("late").alias("rows_late")))
+            merged.unpersist()
+            mark = self.spark.range(1).select(
+                (F.timestamp_micros(F.lit(new_max)) if new_max is not None else F.lit(None).cast("timestamp"))
+                .alias("max_event_time"))
+            mark.write.mode("overwrite").parquet(self.marks.path(batch_id))
+        finally:
+            judged.unpersist()
+
+    def windows(self) -> DataFrame:
+        """Emitted windows as ``window`` struct, key and totals."""
+        out = self.emitted.read(T.StructType([*OPEN_SCHEMA.fields, T.StructField("batch_id", T.LongType())]))
+        end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(self.length_s * 1_000_000))
+        return out.select(
+            F.struct(F.col("window_start").alias("start"), end.alias("end")).alias("window"),
+            "key", "total_amount", "rows",
+        )
+
+    def late_counts(self) -> DataFrame:
+        return self.counts.read().agg(
+            F.sum("rows_read").cast("long").alias("rows_read"), F.sum("rows_late").cast("long").alias("rows_late")
+        ).select("rows_read", "rows_late", (F.col("rows_read") - F.col("rows_late")).alias("rows_counted"))
+
+
+def run_arrival_windows(
+    spark: SparkSession,
+    events: DataFrame,
+    root: str,
+    checkpoint: str,
+    time_col: str = "event_time",
+    arrival_col: str = "arrived_at",
+    key: str = "user_id",
+    amount: str = "amount",
+    length_s: int = 30,
+    delay_s: int = 60,
+) -> ArrivalWindows:
+    """Drain ``events`` through the arrival-watermark window job."""
+    job = ArrivalWindows(spark, root, length_s, delay_s)
+    writer = events.writeStream.foreachBatch(
+        lambda df, bid: job.step(df, bid, time_col, arrival_col, key, amount)
+    ).option("checkpointLocation", checkpoint)
+    drain(writer)
+    return job

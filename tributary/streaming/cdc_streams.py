@@ -83,7 +83,7 @@ def scd2_stream(
 
     def each(batch: DataFrame, batch_id: int) -> None:
         kept.write(batch_id, cdc.distinct_events(batch))
-        history = kept.read(batch.schema.add("batch_id", T.LongType())).filter(
+        history = kept.read(T.StructType([*batch.schema.fields, T.StructField("batch_id", T.LongType())])).filter(
             F.col("batch_id") <= batch_id
         ).drop("batch_id")
         touched = batch.select(*keys).distinct()
