@@ -100,3 +100,15 @@ def test_delete_audit_adds_one_delete_commit(spark):
     got = {r["version"]: (r["rows_deleted"], r["user_name"]) for r in out.collect()}
     assert got[top + 1] == (closed, "auditor")
     assert {v: n for v, (n, _) in got.items() if v != top + 1} == old
+
+
+def test_retained_table_rejects_reads_before_cutoff(spark):
+    from tributary.plans.common import Run
+
+    run = Run(spark, "retention-test")
+    name, kept = J.expire_history(run, small_history(spark), retain_hours=24)
+    assert sorted((r["account_id"], r["_version"]) for r in kept.collect()) == [(1, 1), (2, 2), (2, 3)]
+    got = {r["account_id"]: r["balance"] for r in J.read_retained(spark, name, 3).collect()}
+    assert got == {1: 2.0, 2: 3.0}
+    with pytest.raises(H.HistoryError):
+        J.read_retained(spark, name, 1)

@@ -80,6 +80,18 @@ def retention_preview(spark: SparkSession, root: str, retain_hours: float = H.DE
     )
 
 
+def expire_history(run: Run, hist: DataFrame, retain_hours: float = H.DEFAULT_RETAIN_HOURS,
+                   name: str = "account_history") -> tuple[str, DataFrame]:
+    """Write the rows a retention run keeps to a new table of the run, with the
+    cutoff and the earliest readable version as table properties."""
+    cutoff = H.cutoff_of(hist, retain_hours)
+    min_version = H.min_readable_version(hist, cutoff)
+    kept = H.with_expiry(hist, KEYS, cutoff).filter(~F.col("_expires")).drop("_expires")
+    props = {H.CUTOFF_PROPERTY: cutoff.isoformat(), H.MIN_VERSION_PROPERTY: str(min_version)}
+    out = run.publish(kept, name, "Account change table after retention.", props, partition_by=("_version",))
+    return run.table(name), out
+
+
 def retention_apply(spark: SparkSession, root: str, retain_hours: float = H.DEFAULT_RETAIN_HOURS) -> DataFrame:
     """Write the retained history to a new table and record the cutoff on it.
 
@@ -87,13 +99,8 @@ def retention_apply(spark: SparkSession, root: str, retain_hours: float = H.DEFA
     ``read_retained``) and reject versions committed before the cutoff.
     """
     run = Run(spark, "retention")
-    hist = account_history(spark, root)
-    cutoff = H.cutoff_of(hist, retain_hours)
-    min_version = H.min_readable_version(hist, cutoff)
-    kept = H.with_expiry(hist, KEYS, cutoff).filter(~F.col("_expires")).drop("_expires")
-    props = {H.CUTOFF_PROPERTY: cutoff.isoformat(), H.MIN_VERSION_PROPERTY: str(min_version)}
-    return run.publish(kept, "account_history", "Account change table after retention.", props,
-                       partition_by=("_version",)).select(*HISTORY_COLUMNS)
+    _, kept = expire_history(run, account_history(spark, root), retain_hours)
+    return kept.select(*HISTORY_COLUMNS)
 
 
 def read_retained(spark: SparkSession, table: str, v: int) -> DataFrame:
