@@ -223,3 +223,59 @@ def state_as_of(
         "_fact.*",
         *[F.when(live, F.col(f"_asof.{v}")).alias(v) for v in values],
     )
+
+
+def integrity_checks(changes: DataFrame, spec: ChangeSpec, num_segments: int | None = None) -> DataFrame:
+    """Counts of change events the builds above treat specially or assume away.
+
+    One row per check: ``null_key`` and ``null_sequence`` (events that cannot
+    be ordered), ``redelivered_copies`` (exact repeats, collapsed),
+    ``sequence_conflicts`` (a key and sequence shared by different events),
+    ``delete_of_absent_key`` (a delete whose key had no live row before it)
+    and ``unchanged_updates`` (an upsert equal to the key's live row before
+    it, which still opens a type 2 version).
+    """
+    key_null = F.lit(False)
+    for k in spec.keys:
+        key_null = key_null | F.col(k).isNull()
+    raw = changes.agg(
+        F.count_if(key_null).alias("null_key"),
+        F.count_if(F.col(spec.sequence_by).isNull()).alias("null_sequence"),
+        F.count(F.lit(1)).alias("_rows"),
+    )
+    distinct = distinct_events(changes)
+    ordered = distinct.filter(~key_null & F.col(spec.sequence_by).isNotNull())
+    conflicts = (
+        ordered.groupBy(*spec.keys, spec.sequence_by).count().filter("count > 1")
+        .agg(F.count(F.lit(1)).alias("sequence_conflicts"))
+    )
+    payload = spec.payload_of(ordered)
+    compare = [c for c in payload if c not in ("event_time",)]
+    flagged = ordered.select(*spec.keys, spec.sequence_by, spec.is_delete().alias("_deleted"), *compare)
+    prev = with_neighbor(flagged, spec.keys, spec.sequence_by, ["_deleted", *compare], "_prev", "prev",
+                         num_segments)
+    prev_live = F.coalesce(~F.col("_prev._deleted"), F.lit(False))
+    same = F.lit(True)
+    for c in compare:
+        same = same & F.col(c).eqNullSafe(F.col(f"_prev.{c}"))
+    seq_checks = prev.agg(
+        F.count_if(F.col("_deleted") & ~prev_live).alias("delete_of_absent_key"),
+        F.count_if(~F.col("_deleted") & prev_live & same).alias("unchanged_updates"),
+    )
+    def stacked(df: DataFrame, named: dict[str, Column]) -> DataFrame:
+        return df.select(F.explode(F.array(*[
+            F.struct(F.lit(n).alias("check"), c.cast("long").alias("rows")) for n, c in named.items()
+        ])).alias("_c")).select("_c.*")
+
+    parts = [
+        stacked(raw, {"null_key": F.col("null_key"), "null_sequence": F.col("null_sequence"),
+                      "redelivered_copies": F.col("_rows")}),
+        stacked(distinct.agg(F.count(F.lit(1)).alias("n")), {"redelivered_copies": -F.col("n")}),
+        stacked(conflicts, {"sequence_conflicts": F.col("sequence_conflicts")}),
+        stacked(seq_checks, {"delete_of_absent_key": F.col("delete_of_absent_key"),
+                             "unchanged_updates": F.col("unchanged_updates")}),
+    ]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return union.groupBy("check").agg(F.sum("rows").cast("long").alias("rows"))

@@ -261,3 +261,27 @@ FROM (SELECT * FROM order_feed WHERE status = 'COMPLETED' AND amount > 0) o
 LEFT JOIN ({CUSTOMERS_SCD1_SQL}) s ON s.customer_id = o.customer_id
 GROUP BY s.city
 """
+
+
+def cdc_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of customer change events that cannot be ordered, repeat, conflict,
+    delete an absent key or change nothing."""
+    return cdc.integrity_checks(customer_changes(spark, root), cdc.CUSTOMER_CHANGES)
+
+
+CDC_INTEGRITY_REPORT_SQL = f"""
+WITH d AS ({_DISTINCT_CHANGES}),
+o AS (SELECT * FROM d WHERE customer_id IS NOT NULL AND sequence_num IS NOT NULL),
+p AS (SELECT *, LAG(operation = 'DELETE') OVER w AS p_del, LAG(name) OVER w AS p_name,
+             LAG(city) OVER w AS p_city, ROW_NUMBER() OVER w AS n
+      FROM o WINDOW w AS (PARTITION BY customer_id ORDER BY sequence_num))
+SELECT 'null_key' AS "check", COUNT(*) FILTER (WHERE customer_id IS NULL) AS rows FROM customer_cdc
+UNION ALL SELECT 'null_sequence', COUNT(*) FILTER (WHERE sequence_num IS NULL) FROM customer_cdc
+UNION ALL SELECT 'redelivered_copies', (SELECT COUNT(*) FROM customer_cdc) - (SELECT COUNT(*) FROM d)
+UNION ALL SELECT 'sequence_conflicts', COUNT(*) FROM (
+  SELECT customer_id, sequence_num FROM o GROUP BY 1, 2 HAVING COUNT(*) > 1)
+UNION ALL SELECT 'delete_of_absent_key', COUNT(*) FILTER (WHERE operation = 'DELETE' AND (n = 1 OR p_del)) FROM p
+UNION ALL SELECT 'unchanged_updates', COUNT(*) FILTER (
+  WHERE operation <> 'DELETE' AND n > 1 AND NOT p_del
+    AND name IS NOT DISTINCT FROM p_name AND city IS NOT DISTINCT FROM p_city) FROM p
+"""

@@ -223,7 +223,9 @@ GROUP BY customer_id
 
 DEDUPLICATE_ORDERS_SQL = """
 SELECT order_id, order_time, customer_id, amount, region, status, source_file, landed_at
-FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY landed_at) AS rn
+FROM (SELECT *, ROW_NUMBER() OVER (
+        PARTITION BY order_id ORDER BY landed_at, order_time NULLS FIRST, customer_id NULLS FIRST,
+        amount NULLS FIRST, region NULLS FIRST, status NULLS FIRST, source_file NULLS FIRST) AS rn
       FROM order_feed WHERE order_id IS NOT NULL) WHERE rn = 1
 UNION ALL
 SELECT order_id, order_time, customer_id, amount, region, status, source_file, landed_at
