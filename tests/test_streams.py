@@ -76,3 +76,28 @@ def test_snapshot_replay_changes_nothing(spark):
     assert not snaps.apply(0, lambda prev: prev.select((F.col("n") + 100).alias("n")))
     assert snaps.apply(1, lambda prev: prev.select((F.col("n") + 1).alias("n")))
     assert snaps.latest().first()["n"] == 2
+
+
+def test_cdc_streams_equal_batch_for_out_of_order_batches(spark):
+    from tributary.operators import cdc
+    from tributary.sources.tables import CUSTOMER_CHANGE_SCHEMA
+    from tributary.streaming import cdc_streams
+    from tests.test_cdc_ops import SCD1, SCD2, events
+
+    rows = events()
+    order = [14, 3, 9, 0, 12, 5, 7, 1, 11, 2, 6, 13, 4, 8, 10]
+    files = [[rows[i] for i in order[:5]], [rows[i] for i in order[5:6]], [rows[i] for i in order[6:]]]
+    root = fresh_dir(spark, "cdc-stream-test")
+    base = 1_700_000_000
+    for i, part in enumerate(files):
+        folder = f"{root}/landing/f{i}"
+        spark.createDataFrame(part + part[:1], CUSTOMER_CHANGE_SCHEMA).coalesce(1).write.parquet(folder)
+        for name in os.listdir(folder):
+            os.utime(os.path.join(folder, name), (base + i, base + i))
+    stream = landed_files(spark, f"{root}/landing", CUSTOMER_CHANGE_SCHEMA, max_files_per_batch=1)
+    v2 = cdc_streams.scd2_stream(spark, stream, cdc.CUSTOMER_CHANGES, f"{root}/events", f"{root}/versions",
+                                 f"{root}/chk2")
+    assert {(r["customer_id"], r["city"], r["__START_AT"], r["__END_AT"]) for r in v2.collect()} == SCD2
+    stream = landed_files(spark, f"{root}/landing", CUSTOMER_CHANGE_SCHEMA, max_files_per_batch=1)
+    v1 = cdc_streams.scd1_stream(spark, stream, cdc.CUSTOMER_CHANGES, f"{root}/state", f"{root}/chk1")
+    assert {r["customer_id"]: r["city"] for r in v1.collect()} == SCD1

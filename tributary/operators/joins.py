@@ -1,0 +1,25 @@
+"""Joins whose small side is broadcast only after its size is checked."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a side may have to be broadcast to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def join_checked(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
+                 limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``big`` with ``small`` on ``keys``, broadcasting ``small`` when it
+    has at most ``limit_rows`` rows (one count, a single number to the driver).
+
+    A broadcast join keeps a hot key of ``big`` inside the tasks that already
+    hold it.  Beyond the limit the join is left to Spark's shuffle join, where
+    adaptive execution splits skewed partitions.
+    """
+    if small.limit(limit_rows + 1).count() <= limit_rows:
+        return big.join(F.broadcast(small), list(keys), how)
+    return big.join(small, list(keys), how)

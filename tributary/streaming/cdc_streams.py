@@ -21,7 +21,8 @@ from pyspark.sql import types as T
 
 from tributary.functions.json_changes import tag_messages
 from tributary.operators import cdc
-from tributary.streaming.runner import BatchFolders, Snapshots, drain
+from tributary.operators.joins import join_checked
+from tributary.streaming.runner import BatchFolders, Snapshots, committed, drain
 
 
 def state_schema(events_schema: T.StructType, spec: cdc.ChangeSpec) -> T.StructType:
@@ -75,22 +76,38 @@ def scd2_stream(
     versions_root: str,
     checkpoint: str,
 ) -> DataFrame:
-    """Keep a type 2 table current; returns its versions after the run."""
+    """Keep a type 2 table current; returns its versions after the run.
+
+    A batch can only change a key's versions from the event just before the
+    batch's oldest event for that key (the cut) onwards: earlier versions end
+    at or before the cut and stay as they are.  Each batch therefore rebuilds,
+    per touched key, only the events from the cut on, and carries every other
+    version over.  Keys arriving in order rebuild one or two versions.
+    """
     kept = BatchFolders(spark, events_root)
     empty_versions = cdc.scd2(spark.createDataFrame([], events.schema), spec)
     snaps = Snapshots(spark, versions_root, lambda: spark.createDataFrame([], empty_versions.schema))
     keys = list(spec.keys)
+    seq = spec.sequence_by
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        if committed(spark, snaps.path(batch_id)):
+            return
         kept.write(batch_id, cdc.distinct_events(batch))
         history = kept.read(T.StructType([*batch.schema.fields, T.StructField("batch_id", T.LongType())])).filter(
             F.col("batch_id") <= batch_id
         ).drop("batch_id")
-        touched = batch.select(*keys).distinct()
+        oldest = kept.read().filter(F.col("batch_id") == batch_id).groupBy(*keys).agg(F.min(seq).alias("_oldest"))
+        before = join_checked(history.select(*keys, seq), oldest, keys).filter(F.col(seq) < F.col("_oldest"))
+        prior = before.groupBy(*keys).agg(F.max(seq).alias("_prior"))
+        cut = oldest.join(prior, keys, "left").select(*keys, F.coalesce("_prior", "_oldest").alias("_cut"))
+        redo_events = join_checked(history, cut, keys).filter(F.col(seq) >= F.col("_cut")).drop("_cut")
+        redo = cdc.scd2(redo_events, spec)
 
         def step(prev: DataFrame) -> DataFrame:
-            redo = cdc.scd2(history.join(touched, keys, "left_semi"), spec)
-            carry = prev.join(touched, keys, "left_anti")
+            carry = join_checked(prev, cut, keys, "left").filter(
+                F.col("_cut").isNull() | (F.col(cdc.START) < F.col("_cut"))
+            ).drop("_cut")
             return carry.unionByName(redo.select(*prev.columns))
 
         snaps.apply(batch_id, step)
