@@ -42,3 +42,15 @@ def tagged_union(parts: Mapping[str, DataFrame], column: str = "sink") -> DataFr
         df = df.select(F.lit(name).alias(column), *df.columns)
         out = df if out is None else out.unionByName(df)
     return out
+
+
+def per_batch_counts(spark: SparkSession, rows: DataFrame, keys: list[str], root: str, checkpoint: str) -> DataFrame:
+    """Row counts per ``keys`` value inside every micro-batch, one folder per
+    batch; returns all batches' counts (``batch_id``, keys, ``row_count``)."""
+    out = BatchFolders(spark, root)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        out.write(batch_id, batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count")))
+
+    drain(rows.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint))
+    return out.read()
