@@ -99,5 +99,10 @@ def test_cdc_streams_equal_batch_for_out_of_order_batches(spark):
                                  f"{root}/chk2")
     assert {(r["customer_id"], r["city"], r["__START_AT"], r["__END_AT"]) for r in v2.collect()} == SCD2
     stream = landed_files(spark, f"{root}/landing", CUSTOMER_CHANGE_SCHEMA, max_files_per_batch=1)
-    v1 = cdc_streams.scd1_stream(spark, stream, cdc.CUSTOMER_CHANGES, f"{root}/state", f"{root}/chk1")
+    v1 = cdc_streams.scd1_stream(spark, stream, cdc.CUSTOMER_CHANGES, f"{root}/changes", f"{root}/chk1")
     assert {r["customer_id"]: r["city"] for r in v1.collect()} == SCD1
+    stream = landed_files(spark, f"{root}/landing", CUSTOMER_CHANGE_SCHEMA, max_files_per_batch=1)
+    v1s = cdc_streams.scd1_snapshot_stream(spark, stream, cdc.CUSTOMER_CHANGES, f"{root}/state", f"{root}/chk3")
+    assert {r["customer_id"]: r["city"] for r in v1s.collect()} == SCD1
+    folded = cdc_streams.fold_scd1(spark, f"{root}/changes", cdc.CUSTOMER_CHANGES, f"{root}/folded")
+    assert folded.filter("_deleted").count() == 1

@@ -2,8 +2,13 @@
 
 Type 1: the state is the latest event per key *including tombstones*, so an
 older event that arrives after a newer delete cannot bring the key back.
-Snapshot ``n`` folds batch ``n`` into snapshot ``n - 1`` with the grouped
-``max`` of ``cdc.merge_state``; the published table is its live rows.
+``scd1_stream`` keeps that state in Spark's own state store: a streaming
+``max`` of a struct led by the sequence, grouped by key, in update mode.  Each
+micro-batch writes only the keys it changed (one folder per batch id), so the
+work per batch follows the batch, not the table.  The type 1 table is the
+live rows of the newest entry per key over those folders, and ``fold_scd1``
+compacts the folders into one base snapshot.  ``scd1_snapshot_stream`` is
+the simpler variant that rewrites a full snapshot per batch.
 
 Type 2: a late older event can split a range, and a delete leaves no version
 row, so the versions alone cannot absorb late events.  The events are kept
@@ -13,8 +18,6 @@ touched from all their events and carries the other keys' versions over.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,33 +44,66 @@ def scd1_stream(
     spark: SparkSession,
     events: DataFrame,
     spec: cdc.ChangeSpec,
-    state_root: str,
+    changes_root: str,
     checkpoint: str,
-    prepare: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> DataFrame:
-    """Keep a type 1 table current; returns its live rows after the run.
+    """Keep a type 1 table current through the state store; returns its live rows.
 
-    ``prepare(batch, batch_id)`` may turn raw micro-batch rows into change
-    events first (for example decoding JSON); by default rows are events.
+    ``events`` is a streaming DataFrame of change events.  Exact copies need no
+    removal: a ``max`` is unchanged by them.
     """
-    schema = state_schema(prepare_schema(events, prepare), spec)
+    payload = spec.payload_of(events)
+    packed = F.struct(
+        F.col(spec.sequence_by).alias(spec.sequence_by),
+        spec.is_delete().alias("_deleted"),
+        *[F.col(c).alias(c) for c in payload],
+    )
+    latest = events.groupBy(*spec.keys).agg(F.max(packed).alias("_latest"))
+    out = BatchFolders(spark, changes_root)
+
+    def each(changed: DataFrame, batch_id: int) -> None:
+        out.write(batch_id, changed.select(*spec.keys, "_latest.*"))
+
+    drain(latest.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", checkpoint))
+    return read_scd1(spark, changes_root, spec)
+
+
+def read_scd1(spark: SparkSession, changes_root: str, spec: cdc.ChangeSpec) -> DataFrame:
+    """The type 1 table from the per-batch changed keys (newest entry per key)."""
+    rows = BatchFolders(spark, changes_root).read().drop("batch_id")
+    payload = [c for c in rows.columns if c not in (*spec.keys, spec.sequence_by, "_deleted")]
+    return cdc.live_rows(cdc.latest_state_of_rows(rows, spec, payload), spec)
+
+
+def fold_scd1(spark: SparkSession, changes_root: str, spec: cdc.ChangeSpec, target: str) -> DataFrame:
+    """Compact the per-batch changes into one latest-state table at ``target``
+    (tombstones kept), for readers that should not merge many folders."""
+    rows = BatchFolders(spark, changes_root).read().drop("batch_id")
+    payload = [c for c in rows.columns if c not in (*spec.keys, spec.sequence_by, "_deleted")]
+    cdc.latest_state_of_rows(rows, spec, payload).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def scd1_snapshot_stream(
+    spark: SparkSession,
+    events: DataFrame,
+    spec: cdc.ChangeSpec,
+    state_root: str,
+    checkpoint: str,
+) -> DataFrame:
+    """Keep a type 1 table current as one full snapshot per micro-batch:
+    snapshot ``n`` folds batch ``n`` into snapshot ``n - 1`` (tombstones kept).
+    Simple and easy to read, but each batch rewrites the whole state."""
+    schema = state_schema(events.schema, spec)
     snaps = Snapshots(spark, state_root, lambda: spark.createDataFrame([], schema))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch, batch_id) if prepare else batch
-        snaps.apply(batch_id, lambda prev: cdc.merge_state(prev, cdc.distinct_events(rows), spec))
+        snaps.apply(batch_id, lambda prev: cdc.merge_state(prev, cdc.distinct_events(batch), spec))
 
     drain(events.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint))
     return cdc.live_rows(snaps.latest(), spec)
 
 
-def prepare_schema(events: DataFrame, prepare) -> T.StructType:
-    if prepare is None:
-        return events.schema
-    sample = events.sparkSession.createDataFrame([], events.schema)
-    return prepare(sample, -1).schema
-
-
 def scd2_stream(
     spark: SparkSession,
     events: DataFrame,
@@ -116,15 +152,26 @@ def scd2_stream(
     return snaps.latest()
 
 
-def decode_json_batch(quarantine_root: str, columns: list[str]) -> Callable[[DataFrame, int], DataFrame]:
-    """A ``prepare`` step for JSON change messages: quarantine the undecodable
-    ones of the batch, return the decoded change events."""
-
-    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
-        tagged = tag_messages(batch)
-        if batch_id >= 0:
-            bad = tagged.filter(~F.col("decoded")).select(*batch.columns)
-            BatchFolders(batch.sparkSession, quarantine_root).write(batch_id, bad)
-        return tagged.filter(F.col("decoded")).select(*columns)
+def json_scd1_stream(
+    spark: SparkSession,
+    messages: DataFrame,
+    spec: cdc.ChangeSpec,
+    changes_root: str,
+    quarantine_root: str,
+    checkpoint: str,
+) -> DataFrame:
+    """Decode JSON change messages as they stream in and keep a type 1 table.
 
-    return prepare
+    Decoding is a column expression inside the streaming plan.  Undecodable
+    messages go to a quarantine table by a second query over the same source
+    with its own checkpoint; decoded events feed ``scd1_stream``.
+    """
+    tagged = tag_messages(messages)
+    bad = tagged.filter(~F.col("decoded")).select(*messages.columns)
+    out = BatchFolders(spark, quarantine_root)
+    drain(bad.writeStream.foreachBatch(lambda df, bid: out.write(bid, df))
+          .option("checkpointLocation", f"{checkpoint}/quarantine"))
+    events = tagged.filter(F.col("decoded")).select(
+        "customer_id", "name", "city", "operation", "sequence_num", "event_time"
+    )
+    return scd1_stream(spark, events, spec, changes_root, f"{checkpoint}/changes")
