@@ -106,3 +106,17 @@ def test_cdc_streams_equal_batch_for_out_of_order_batches(spark):
     assert {r["customer_id"]: r["city"] for r in v1s.collect()} == SCD1
     folded = cdc_streams.fold_scd1(spark, f"{root}/changes", cdc.CUSTOMER_CHANGES, f"{root}/folded")
     assert folded.filter("_deleted").count() == 1
+
+
+def test_builtin_watermark_judges_late_rows_by_previous_batch(spark):
+    from tributary.streaming import windows
+
+    root = fresh_dir(spark, "builtin-window-test")
+    land(spark, f"{root}/landing", LATE_CASE)
+    events = landed_files(spark, f"{root}/landing", ACTIVITY_SCHEMA, max_files_per_batch=1)
+    out = windows.run_windowed_totals(spark, events, f"{root}/out", f"{root}/chk")
+    got = {(r["window"]["start"], r["window"]["end"]): r["total_amount"] for r in out.collect()}
+    # The row at 10 s arrives one batch after the watermark reached 60 s and is still
+    # accepted; the next batch's rows at 12 s and 59 s are dropped.
+    assert got == {(at(0), at(30)): 9.0, (at(30), at(60)): 2.0, (at(60), at(90)): 64.0}
+    assert windows.open_window_rows(spark, f"{root}/chk") == 2

@@ -64,11 +64,6 @@ def shift_back(ts: str | Column, seconds: float, fraction: Column) -> Column:
     return F.timestamp_micros(F.unix_micros(col_of(ts)) - micros)
 
 
-def bucket_id(key: str | Column, buckets: int) -> Column:
-    """A non-negative bucket number for a key (``pmod`` keeps it >= 0)."""
-    return F.pmod(F.xxhash64(col_of(key)), F.lit(buckets)).cast("int")
-
-
 def utc_timestamp(value: dt.datetime) -> Column:
     """A timestamp literal; naive datetimes are taken as UTC."""
     if value.tzinfo is None:

@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tributary.functions.columns import KNOWN_REGIONS
+
 WARN = "warn"
 DROP = "drop"
 FAIL = "fail"
@@ -54,7 +56,7 @@ class ExpectationFailed(RuntimeError):
 ORDER_RULES = (
     Rule("order_id must not be null", "order_id IS NOT NULL", FAIL),
     Rule("amount must be positive", "amount > 0", DROP),
-    Rule("region is known", "region IN ('APAC', 'EMEA', 'AMER', 'LATAM')", WARN),
+    Rule("region is known", "region IN (" + ", ".join(f"'{r}'" for r in KNOWN_REGIONS) + ")", WARN),
 )
 
 
