@@ -26,6 +26,7 @@ def con():
         (orders.gold_tier_summary, orders.GOLD_TIER_SUMMARY_SQL),
         (orders.deduplicate_orders, orders.DEDUPLICATE_ORDERS_SQL),
         (orders.micro_batch_row_counts, orders.MICRO_BATCH_ROW_COUNTS_SQL),
+        (orders.late_order_landings, orders.LATE_ORDER_LANDINGS_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )

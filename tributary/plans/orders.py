@@ -144,6 +144,22 @@ def deduplicate_orders(spark: SparkSession, root: str) -> DataFrame:
     return first_landed(read(spark, root, "order_feed"))
 
 
+def late_order_landings(spark: SparkSession, root: str, late_after_s: int = 3600) -> DataFrame:
+    """Per UTC landing date: rows landed, rows that landed more than
+    ``late_after_s`` seconds after the order was placed, and the longest delay.
+
+    Late landings are what a watermark on order time would drop; this report
+    sizes them per day.  One grouped aggregate, combined map-side.
+    """
+    orders = read(spark, root, "order_feed")
+    delay = F.unix_micros("landed_at") - F.unix_micros("order_time")
+    return orders.groupBy(utc_date("landed_at").alias("landing_date")).agg(
+        F.count(F.lit(1)).alias("rows_landed"),
+        F.count_if(delay > F.lit(late_after_s * 1_000_000)).alias("rows_late"),
+        (F.max(delay) / F.lit(1_000_000.0)).alias("max_delay_s"),
+    )
+
+
 def micro_batch_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows per landed file of the order feed."""
     orders = read(spark, root, "order_feed")
@@ -232,4 +248,11 @@ SELECT order_id, order_time, customer_id, amount, region, status, source_file, l
 FROM order_feed WHERE order_id IS NULL
 """
 
+LATE_ORDER_LANDINGS_SQL = """
+SELECT CAST(timezone('UTC', landed_at) AS DATE) AS landing_date, COUNT(*) AS rows_landed,
+       COUNT(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(order_time) > 3600000000) AS rows_late,
+       MAX(epoch_us(landed_at) - epoch_us(order_time)) / 1000000.0 AS max_delay_s
+FROM order_feed GROUP BY 1
+"""
+
 MICRO_BATCH_ROW_COUNTS_SQL = "SELECT source_file, COUNT(*) AS row_count FROM order_feed GROUP BY source_file"
