@@ -57,3 +57,21 @@ def test_dirty_orders_counts(spark):
     assert m == {"order_id must not be null": 0, "amount must be positive": 3, "region is known": 2}
     kept, counts = quality.enforce(df, quality.ORDER_RULES)
     assert sorted(r["order_id"] for r in kept.collect()) == [1, 4]
+
+
+def test_gold_run_aborts_without_publishing(spark):
+    import datetime as dt
+
+    from tributary.session import fresh_dir
+    from tributary.sources.tables import ORDER_SCHEMA
+
+    t = dt.datetime(2025, 3, 1)
+    # Made-up orders: one completed row lacks its id.
+    rows = [(1, t, 7, 10.0, "APAC", "COMPLETED", "f1", t), (None, t, 8, 5.0, "EMEA", "COMPLETED", "f1", t)]
+    root = fresh_dir(spark, "gold-abort")
+    spark.createDataFrame(rows, ORDER_SCHEMA).write.parquet(f"{root}/order_feed.parquet")
+    before = {t.name for db in spark.catalog.listDatabases() for t in spark.catalog.listTables(db.name)}
+    with pytest.raises(quality.ExpectationFailed):
+        orders.gold_customer_revenue(spark, root)
+    after = {t.name for db in spark.catalog.listDatabases() for t in spark.catalog.listTables(db.name)}
+    assert "gold_customer_revenue" not in after - before

@@ -17,6 +17,7 @@ from tributary.functions.columns import is_completed, utc_date
 from tributary.operators import quality, revenue
 from tributary.operators.dedupe import first_landed
 from tributary.plans.common import Run, read
+from tributary.sources import tables
 
 log = logging.getLogger(__name__)
 
@@ -47,15 +48,25 @@ def silver_rows(orders: DataFrame, rules=quality.ORDER_RULES) -> tuple[DataFrame
 def gold_customer_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the tiered per-customer, per-region revenue summary from silver.
 
-    The rule counts are one pass over the checked columns; the gold aggregate
-    is a second pass that Spark combines map-side.  The table is replaced and
-    tagged ``quality=gold``.
+    One pass over the orders both counts rule failures (an ``Observation`` on
+    the completed rows, before any drop) and writes the new gold folder.  The
+    folder is published as the gold table, tagged ``quality=gold``, only when
+    the fail rule found nothing; otherwise the run raises and the table keeps
+    pointing at its previous contents.
     """
     run = Run(spark, "gold")
-    silver, counts = silver_rows(read(spark, root, "order_feed"))
+    rules = quality.ORDER_RULES
+    observed = Observation("order rules")
+    completed = completed_orders(read(spark, root, "order_feed"))
+    checked = completed.observe(observed, *[F.count_if(~r.ok()).alias(r.name) for r in rules])
+    gold = revenue.gold_summary(quality.keep_passing(checked, rules).drop("status"))
+    path = run.path("gold_customer_revenue")
+    tables.replace(gold, path)
+    counts = {r.name: int(observed.get[r.name]) for r in rules}
     log.info("silver rule failures: %s", counts)
-    gold = revenue.gold_summary(silver)
-    return run.publish(gold, "gold_customer_revenue", GOLD_COMMENT, {"quality": "gold"})
+    quality.check_fail_rules(counts, rules)
+    tables.register(spark, run.table("gold_customer_revenue"), path, GOLD_COMMENT, {"quality": "gold"})
+    return spark.table(run.table("gold_customer_revenue"))
 
 
 def gold_tier_summary(spark: SparkSession, root: str) -> DataFrame:
