@@ -137,7 +137,12 @@ def scd2_stream(
         before = join_checked(history.select(*keys, seq), oldest, keys).filter(F.col(seq) < F.col("_oldest"))
         prior = before.groupBy(*keys).agg(F.max(seq).alias("_prior"))
         cut = oldest.join(prior, keys, "left").select(*keys, F.coalesce("_prior", "_oldest").alias("_cut"))
-        redo_events = join_checked(history, cut, keys).filter(F.col(seq) >= F.col("_cut")).drop("_cut")
+        cut = cut.persist()
+        # The smallest cut, one number: as a literal it reaches the Parquet scan, so
+        # files of older batches whose sequences all lie below it are skipped.
+        floor = cut.agg(F.min("_cut")).first()[0]
+        recent = history if floor is None else history.filter(F.col(seq) >= F.lit(floor))
+        redo_events = join_checked(recent, cut, keys).filter(F.col(seq) >= F.col("_cut")).drop("_cut")
         redo = cdc.scd2(redo_events, spec)
 
         def step(prev: DataFrame) -> DataFrame:
@@ -147,6 +152,7 @@ def scd2_stream(
             return carry.unionByName(redo.select(*prev.columns))
 
         snaps.apply(batch_id, step)
+        cut.unpersist()
 
     drain(events.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint))
     return snaps.latest()
