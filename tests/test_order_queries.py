@@ -75,3 +75,31 @@ def test_gold_run_aborts_without_publishing(spark):
         orders.gold_customer_revenue(spark, root)
     after = {t.name for db in spark.catalog.listDatabases() for t in spark.catalog.listTables(db.name)}
     assert "gold_customer_revenue" not in after - before
+
+
+def test_rule_counts_match_brute_force(spark):
+    import random
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    regions = st.sampled_from(["APAC", "EMEA", "AMER", "LATAM", "apac", " EMEA ", "", "MARS", None])
+    row = st.tuples(st.one_of(st.none(), st.integers(1, 50)),
+                    st.one_of(st.none(), st.sampled_from([-5.0, 0.0, 0.01, 10.0, 1e9])), regions)
+
+    @settings(max_examples=10, deadline=None)
+    @given(st.lists(row, max_size=30))
+    def check(rows):
+        df = spark.createDataFrame(rows, "order_id long, amount double, region string")
+        got = {r["rule"]: (r["passed"], r["failed"]) for r in quality.metrics(df, quality.ORDER_RULES).collect()}
+        tests = {
+            "order_id must not be null": lambda r: r[0] is not None,
+            "amount must be positive": lambda r: r[1] is not None and r[1] > 0,
+            "region is known": lambda r: r[2] in ("APAC", "EMEA", "AMER", "LATAM"),
+        }
+        for name, ok in tests.items():
+            passed = sum(1 for r in rows if ok(r))
+            assert got.get(name, (0, 0)) == ((passed, len(rows) - passed) if rows else (0, 0))
+
+    random.seed(3)
+    check()

@@ -1,6 +1,7 @@
 """Transaction, keyed-merge, window and row-count jobs against reference SQL."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,3 +86,16 @@ def test_upsert_keeps_update_to_null(spark):
     source = spark.createDataFrame([(1, None)], "id long, value long")
     out = upsert(target, source, ["id"], {"value": F.col("s.value")}, {"id": F.col("s.id"), "value": F.col("s.value")})
     assert [tuple(r) for r in out.collect()] == [(1, None)]
+
+
+def test_partitioned_layout_prunes_by_region(spark, capsys):
+    from tributary.session import fresh_dir
+    from tributary.sources import tables
+
+    path = fresh_dir(spark, "partitioned-test") + "/sales"
+    tables.write_partitioned(txn_jobs.sales(spark, ROOT), path, "region", ["customer_id"], ["sale_id"])
+    assert sorted(n for n in os.listdir(path) if n.startswith("region=")) == [
+        "region=AMER", "region=APAC", "region=EMEA", "region=LATAM"]
+    spark.read.parquet(path).filter(F.col("region") == "APAC").explain()
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(region" in plan and "APAC" in plan
