@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tributary.session import fresh_dir
@@ -120,3 +122,54 @@ def test_builtin_watermark_judges_late_rows_by_previous_batch(spark):
     # accepted; the next batch's rows at 12 s and 59 s are dropped.
     assert got == {(at(0), at(30)): 9.0, (at(30), at(60)): 2.0, (at(60), at(90)): 64.0}
     assert windows.open_window_rows(spark, f"{root}/chk") == 2
+
+
+def test_upsert_stream_replay_after_crash_changes_nothing(spark):
+    from tributary.sources.tables import KEYED_UPDATE_SCHEMA
+    from tributary.streaming import upserts
+    from tributary.streaming.runner import BatchFolders
+
+    root = fresh_dir(spark, "upsert-replay-test")
+    base = 1_700_000_000
+    batches = [[(1, 10, at(1)), (2, 20, at(2))], [(1, 11, at(3)), (None, 99, at(4))], [(3, 30, at(5))]]
+    for i, rows in enumerate(batches):
+        folder = f"{root}/landing/f{i}"
+        spark.createDataFrame(rows, KEYED_UPDATE_SCHEMA).coalesce(1).write.parquet(folder)
+        for name in os.listdir(folder):
+            os.utime(os.path.join(folder, name), (base + i, base + i))
+    target = spark.createDataFrame([(2, 5, at(0), at(0)), (9, 9, at(0), at(0))],
+                                   "id long, value long, ingested_at timestamp, updated_at timestamp")
+    calls = {"n": 0}
+
+    def merge(prev, batch):
+        out = prev.alias("t").join(batch.filter("id IS NOT NULL").groupBy("id").agg(F.max("value").alias("v")),
+                                   "id", "full_outer")
+        return out.select("id", F.coalesce("v", "value").alias("value"),
+                          F.coalesce("ingested_at", F.lit(at(100))).alias("ingested_at"),
+                          F.when(F.col("v").isNotNull(), F.lit(at(100))).otherwise(F.col("updated_at")).alias("updated_at"))
+
+    def crash_on_second_batch(prev, batch):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("made-up failure for the test")
+        return merge(prev, batch)
+
+    def run(fn):
+        stream = landed_files(spark, f"{root}/landing", KEYED_UPDATE_SCHEMA, max_files_per_batch=1)
+        return upserts.upsert_stream(spark, stream, lambda: target, fn, ["id"], f"{root}/snaps",
+                                     f"{root}/skipped", f"{root}/chk")
+
+    with pytest.raises(StreamingQueryException):
+        run(crash_on_second_batch)
+    # A half-written snapshot of the failed batch (no _SUCCESS marker) must be replaced.
+    partial = f"{root}/snaps/snapshot={1:012d}"
+    spark.createDataFrame([(7, 7, at(0), at(0))], target.schema).write.parquet(partial)
+    os.remove(os.path.join(partial, "_SUCCESS"))
+    out = run(merge)
+    got = {r["id"]: r["value"] for r in out.collect()}
+    assert got == {1: 11, 2: 20, 3: 30, 9: 9}
+    assert {r["id"]: r["ingested_at"] for r in out.collect()}[2] == at(0)
+    skipped = BatchFolders(spark, f"{root}/skipped").read().agg(F.sum("skipped")).first()[0]
+    assert skipped == 1
+    replay = run(merge)
+    assert {r["id"]: r["value"] for r in replay.collect()} == got

@@ -94,10 +94,15 @@ class Snapshots:
         return self.spark.read.parquet(self.path(batch_id))
 
     def previous(self, batch_id: int) -> DataFrame:
-        """Snapshot ``batch_id - 1``; a gap falls back to the newest earlier one."""
+        """Snapshot ``batch_id - 1`` (the initial table before batch 0).
+
+        Spark runs micro-batches one after another and every batch writes its
+        snapshot, so a missing one means the folder and the checkpoint have
+        diverged; continuing would drop that batch's changes, so it raises.
+        """
         n = batch_id - 1
-        while n >= 0 and not committed(self.spark, self.path(n)):
-            n -= 1
+        if n >= 0 and not committed(self.spark, self.path(n)):
+            raise RuntimeError(f"snapshot {n} under {self.root} is missing; the checkpoint does not match it")
         return self.read(n)
 
     def apply(self, batch_id: int, step: Callable[[DataFrame], DataFrame]) -> bool:
