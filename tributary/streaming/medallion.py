@@ -69,6 +69,7 @@ class OrderTables:
 
 def bronze(spark: SparkSession, landing: str, t: OrderTables, max_files_per_batch: int | None = None) -> DataFrame:
     """Land newly arrived order files into bronze; tag the table."""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {t.schema}")
     out = ingest_landed(spark, landing, ORDER_SCHEMA, t.bronze, t.checkpoint("bronze"),
                         stamp="bronze_ingested_at", max_files_per_batch=max_files_per_batch)
     tables.register(spark, t.name("bronze_orders"), t.bronze, BRONZE_COMMENT, {"quality": "bronze"})
