@@ -110,3 +110,16 @@ def test_as_of_state_for_facts(spark):
                           num_segments=3)
     got = {r["order_id"]: r["city"] for r in out.collect()}
     assert got == {1: "London", 2: None, 3: "Singapore", 4: None, 5: None}
+
+
+def test_events_without_key_or_sequence_are_left_out_and_counted(spark):
+    rows = events() + [(None, "X", "Nowhere", "INSERT", 99, dt.datetime(2025, 3, 2)),
+                       (3, "Y", "Elsewhere", "UPDATE", None, dt.datetime(2025, 3, 2))]
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert {r["customer_id"]: r["city"] for r in cdc.scd1(df, cdc.CUSTOMER_CHANGES).collect()} == SCD1
+    v2 = {(r["customer_id"], r["city"], r["__START_AT"], r["__END_AT"])
+          for r in cdc.scd2(df, cdc.CUSTOMER_CHANGES).collect()}
+    assert v2 == SCD2
+    checks = {r["check"]: r["rows"] for r in cdc.integrity_checks(df, cdc.CUSTOMER_CHANGES).collect()}
+    assert checks["null_key"] == 1 and checks["null_sequence"] == 1
+    assert checks["delete_of_absent_key"] == 1

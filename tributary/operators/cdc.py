@@ -64,6 +64,15 @@ def distinct_events(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates()
 
 
+def orderable(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
+    """Events that have a key and a sequence; the others cannot be placed in a
+    key's history (``integrity_checks`` counts them)."""
+    cond = F.col(spec.sequence_by).isNotNull()
+    for k in spec.keys:
+        cond = cond & F.col(k).isNotNull()
+    return changes.filter(cond)
+
+
 def latest_state(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
     """One row per key: its highest-sequence event, deletes included.
 
@@ -93,7 +102,7 @@ def merge_state(state: DataFrame, changes: DataFrame, spec: ChangeSpec) -> DataF
         spec.is_delete().alias("_deleted"),
         *[F.col(c) for c in payload],
     )
-    both = state.select(*spec.keys, spec.sequence_by, "_deleted", *payload).unionByName(events)
+    both = state.select(*spec.keys, spec.sequence_by, "_deleted", *payload).unionByName(orderable(events, spec))
     return latest_state_of_rows(both, spec, payload)
 
 
@@ -114,7 +123,7 @@ def live_rows(state: DataFrame, spec: ChangeSpec) -> DataFrame:
 
 def scd1(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
     """Type 1 table: the latest live row per key, excluded columns dropped."""
-    return live_rows(latest_state(distinct_events(changes), spec), spec)
+    return live_rows(latest_state(distinct_events(orderable(changes, spec)), spec), spec)
 
 
 def scd2(changes: DataFrame, spec: ChangeSpec, num_segments: int | None = None) -> DataFrame:
@@ -124,7 +133,7 @@ def scd2(changes: DataFrame, spec: ChangeSpec, num_segments: int | None = None)
     key's next event of any kind, NULL for the open version.  A delete closes
     the open version and adds no row, so a re-insert leaves a gap.
     """
-    events = distinct_events(changes)
+    events = distinct_events(orderable(changes, spec))
     payload = spec.payload_of(events)
     flagged = events.select(
         *spec.keys, spec.sequence_by, spec.is_delete().alias("_deleted"), *payload

@@ -58,7 +58,7 @@ def scd1_stream(
         spec.is_delete().alias("_deleted"),
         *[F.col(c).alias(c) for c in payload],
     )
-    latest = events.groupBy(*spec.keys).agg(F.max(packed).alias("_latest"))
+    latest = cdc.orderable(events, spec).groupBy(*spec.keys).agg(F.max(packed).alias("_latest"))
     out = BatchFolders(spark, changes_root)
 
     def each(changed: DataFrame, batch_id: int) -> None:
