@@ -11,15 +11,23 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+def fits_broadcast(small: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``small`` has at most ``limit_rows`` rows (one bounded count)."""
+    return small.limit(limit_rows + 1).count() <= limit_rows
+
+
 def join_checked(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
-                 limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                 limit_rows: int = BROADCAST_ROW_LIMIT, broadcast: bool | None = None) -> DataFrame:
     """Join ``big`` with ``small`` on ``keys``, broadcasting ``small`` when it
-    has at most ``limit_rows`` rows (one count, a single number to the driver).
+    has at most ``limit_rows`` rows (one count, a single number to the driver;
+    pass ``broadcast`` to reuse an earlier check).
 
     A broadcast join keeps a hot key of ``big`` inside the tasks that already
     hold it.  Beyond the limit the join is left to Spark's shuffle join, where
     adaptive execution splits skewed partitions.
     """
-    if small.limit(limit_rows + 1).count() <= limit_rows:
+    if broadcast is None:
+        broadcast = fits_broadcast(small, limit_rows)
+    if broadcast:
         return big.join(F.broadcast(small), list(keys), how)
     return big.join(small, list(keys), how)

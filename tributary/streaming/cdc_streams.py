@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from tributary.functions.json_changes import tag_messages
 from tributary.operators import cdc
-from tributary.operators.joins import join_checked
+from tributary.operators.joins import fits_broadcast, join_checked
 from tributary.streaming.runner import BatchFolders, Snapshots, committed, drain
 
 
@@ -134,7 +134,10 @@ def scd2_stream(
             F.col("batch_id") <= batch_id
         ).drop("batch_id")
         oldest = kept.read().filter(F.col("batch_id") == batch_id).groupBy(*keys).agg(F.min(seq).alias("_oldest"))
-        before = join_checked(history.select(*keys, seq), oldest, keys).filter(F.col(seq) < F.col("_oldest"))
+        oldest = oldest.persist()
+        small = fits_broadcast(oldest)
+        before = join_checked(history.select(*keys, seq), oldest, keys, broadcast=small).filter(
+            F.col(seq) < F.col("_oldest"))
         prior = before.groupBy(*keys).agg(F.max(seq).alias("_prior"))
         cut = oldest.join(prior, keys, "left").select(*keys, F.coalesce("_prior", "_oldest").alias("_cut"))
         cut = cut.persist()
@@ -142,17 +145,19 @@ def scd2_stream(
         # files of older batches whose sequences all lie below it are skipped.
         floor = cut.agg(F.min("_cut")).first()[0]
         recent = history if floor is None else history.filter(F.col(seq) >= F.lit(floor))
-        redo_events = join_checked(recent, cut, keys).filter(F.col(seq) >= F.col("_cut")).drop("_cut")
+        redo_events = join_checked(recent, cut, keys, broadcast=small).filter(
+            F.col(seq) >= F.col("_cut")).drop("_cut")
         redo = cdc.scd2(redo_events, spec)
 
         def step(prev: DataFrame) -> DataFrame:
-            carry = join_checked(prev, cut, keys, "left").filter(
+            carry = join_checked(prev, cut, keys, "left", broadcast=small).filter(
                 F.col("_cut").isNull() | (F.col(cdc.START) < F.col("_cut"))
             ).drop("_cut")
             return carry.unionByName(redo.select(*prev.columns))
 
         snaps.apply(batch_id, step)
         cut.unpersist()
+        oldest.unpersist()
 
     drain(events.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint))
     return snaps.latest()
