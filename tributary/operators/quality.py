@@ -121,12 +121,19 @@ def check_fail_rules(counts: dict[str, int], rules: Sequence[Rule]) -> None:
             raise ExpectationFailed(r.name, counts[r.name])
 
 
+def count_rows_and_failures(df: DataFrame, rules: Sequence[Rule]) -> tuple[int, dict[str, int]]:
+    """Row count and failure count per rule, in one pass (one small row to the driver)."""
+    row = df.agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(~r.ok()).alias(f"f{i}") for i, r in enumerate(rules)]
+    ).first()
+    return int(row["rows"]), {r.name: int(row[f"f{i}"]) for i, r in enumerate(rules)}
+
+
 def count_failures(df: DataFrame, rules: Sequence[Rule]) -> dict[str, int]:
     """Failure counts per rule, computed in one pass (one small row to the driver)."""
     if not rules:
         return {}
-    row = df.agg(*[F.count_if(~r.ok()).alias(f"f{i}") for i, r in enumerate(rules)]).first()
-    return {r.name: int(row[f"f{i}"]) for i, r in enumerate(rules)}
+    return count_rows_and_failures(df, rules)[1]
 
 
 def enforce(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, dict[str, int]]:

@@ -81,7 +81,7 @@ def validate_batch(batch: DataFrame, batch_id: int, t: OrderTables, rules=qualit
     spark = batch.sparkSession
     completed = batch.filter(is_completed("status")).persist()
     try:
-        counts = quality.count_failures(completed, rules)
+        total, counts = quality.count_rows_and_failures(completed, rules)
         quality.check_fail_rules(counts, rules)
         kept = (
             quality.keep_passing(completed, rules)
@@ -89,7 +89,6 @@ def validate_batch(batch: DataFrame, batch_id: int, t: OrderTables, rules=qualit
             .withColumn("silver_processed_at", F.current_timestamp())
         )
         BatchFolders(spark, t.silver).write(batch_id, kept)
-        total = completed.count()
         report = spark.createDataFrame(
             [(r.name, r.action, total - counts[r.name], counts[r.name]) for r in rules],
             "rule string, action string, passed bigint, failed bigint",
