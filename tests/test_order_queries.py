@@ -103,3 +103,14 @@ def test_rule_counts_match_brute_force(spark):
 
     random.seed(3)
     check()
+
+
+def test_observed_counts_follow_the_rows(spark, con):
+    flagged, warn = orders.flagged_orders(spark, ROOT)
+    n_violated = flagged.filter("violated").count()
+    assert warn.get["failed"] == n_violated
+    kept, dropped = orders.kept_orders(spark, ROOT)
+    kept.count()
+    want = con.sql("SELECT COUNT(*) FROM order_feed WHERE status = 'COMPLETED' AND NOT COALESCE(amount > 0, FALSE)"
+                   ).fetchall()[0][0]
+    assert dropped.get["dropped"] == want

@@ -81,32 +81,44 @@ def revenue_tier(spark: SparkSession, root: str) -> DataFrame:
     return revenue.customer_tiers(silver)
 
 
-def expect_warn(spark: SparkSession, root: str) -> DataFrame:
-    """Completed orders with a flag for unknown regions; every row kept.
-
-    The violation count is reported through an ``Observation`` named after
-    the rule, filled when the result is computed.
-    """
+def flagged_orders(spark: SparkSession, root: str) -> tuple[DataFrame, Observation]:
+    """Completed orders with a ``violated`` flag for unknown regions, and an
+    ``Observation`` that holds the violation count once the rows are computed."""
     rule = quality.rule_named(quality.ORDER_RULES, "region is known")
     rows = completed_orders(read(spark, root, "order_feed"))
     flagged = quality.flag(rows, rule).select(
         "order_id", "customer_id", "amount", "region", "source_file", "violated"
     )
-    return flagged.observe(Observation(rule.name), F.count_if("violated").alias("failed"))
+    observed = Observation(rule.name)
+    return flagged.observe(observed, F.count_if("violated").alias("failed")), observed
 
 
-def expect_drop(spark: SparkSession, root: str) -> DataFrame:
-    """Completed orders without the ones whose amount is not positive.
+def expect_warn(spark: SparkSession, root: str) -> DataFrame:
+    """Completed orders with a flag for unknown regions; every row kept.
 
-    The number removed is reported through an ``Observation``; it is placed
-    after the status filter so that filter still reaches the scan.
+    The violation count is reported through the ``Observation`` of
+    ``flagged_orders``, filled when the rows are computed.
     """
+    return flagged_orders(spark, root)[0]
+
+
+def kept_orders(spark: SparkSession, root: str) -> tuple[DataFrame, Observation]:
+    """Completed orders whose amount is positive, and an ``Observation`` holding
+    the number removed.  It sits after the status filter, so that filter
+    still reaches the scan."""
     rule = quality.rule_named(quality.ORDER_RULES, "amount must be positive")
     rows = completed_orders(read(spark, root, "order_feed"))
-    observed = rows.observe(Observation(rule.name), F.count_if(~rule.ok()).alias("dropped"))
-    return observed.filter(rule.ok()).select(
+    observed = Observation(rule.name)
+    checked = rows.observe(observed, F.count_if(~rule.ok()).alias("dropped"))
+    kept = checked.filter(rule.ok()).select(
         "order_id", "order_time", "customer_id", "amount", "region", "source_file", "landed_at"
     )
+    return kept, observed
+
+
+def expect_drop(spark: SparkSession, root: str) -> DataFrame:
+    """Completed orders without the ones whose amount is not positive."""
+    return kept_orders(spark, root)[0]
 
 
 def expect_fail(spark: SparkSession, root: str) -> DataFrame:
