@@ -46,6 +46,10 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            # Named in the session conf after start-up: register it so that
+            # Dataset checkpoints land there too.
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(
