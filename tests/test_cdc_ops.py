@@ -123,3 +123,11 @@ def test_events_without_key_or_sequence_are_left_out_and_counted(spark):
     checks = {r["check"]: r["rows"] for r in cdc.integrity_checks(df, cdc.CUSTOMER_CHANGES).collect()}
     assert checks["null_key"] == 1 and checks["null_sequence"] == 1
     assert checks["delete_of_absent_key"] == 1
+
+
+def test_state_at_time(spark):
+    df = spark.createDataFrame(events(), SCHEMA)
+    at = F.lit(dt.datetime(2025, 3, 1, 0, 7))
+    got = {r["customer_id"]: (r["city"], r["__START_AT"])
+           for r in cdc.state_at_time(df, cdc.CUSTOMER_CHANGES, "event_time", at).collect()}
+    assert got == {0: ("Singapore", 5), 1: ("London", 6), 3: ("London", 3), 4: ("New York", 4)}

@@ -27,6 +27,7 @@ def con():
         (J.orders_with_city_at_order_time, J.ORDERS_WITH_CITY_SQL),
         (J.revenue_by_current_city, J.REVENUE_BY_CURRENT_CITY_SQL),
         (J.cdc_integrity_report, J.CDC_INTEGRITY_REPORT_SQL),
+        (J.customers_as_of_time, J.CUSTOMERS_AS_OF_TIME_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )

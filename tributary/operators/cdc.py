@@ -160,6 +160,16 @@ def scd2_at(versions: DataFrame, at: int | Column) -> DataFrame:
     return versions.filter((F.col(START) <= at) & (F.col(END).isNull() | (at < F.col(END))))
 
 
+def state_at_time(changes: DataFrame, spec: ChangeSpec, time_col: str, at: Column) -> DataFrame:
+    """Each key's row as it stood at time ``at``: its highest-sequence event
+    among those with ``time_col`` at or before ``at``, unless that event is a
+    delete.  One grouped ``max`` over the filtered events (combined map-side);
+    ``__START_AT`` is that event's sequence."""
+    events = distinct_events(orderable(changes, spec)).filter(F.col(time_col) <= at)
+    state = latest_state(events, spec)
+    return state.filter(~F.col("_deleted")).withColumnRenamed(spec.sequence_by, START).drop("_deleted")
+
+
 def scd2_changes(
     versions: DataFrame,
     keys: Sequence[str],

@@ -75,6 +75,18 @@ def scd2_point_in_time(spark: SparkSession, root: str, at_seq: int | None = None
     )
 
 
+# Default time for reading customers as of a moment (UTC).
+AS_OF_TIME = dt.datetime(2025, 3, 16, 12, 0, 0)
+
+
+def customers_as_of_time(spark: SparkSession, root: str, at: dt.datetime | None = None) -> DataFrame:
+    """Each customer as they stood at a UTC time: the change with the highest
+    sequence among those made at or before it, unless it was a delete."""
+    state = cdc.state_at_time(customer_changes(spark, root), cdc.CUSTOMER_CHANGES, "event_time",
+                              utc_timestamp(at or AS_OF_TIME))
+    return state.select("customer_id", "name", "city", "event_time", cdc.START)
+
+
 def scd2_change_count(spark: SparkSession, root: str, from_ts: dt.datetime | None = None,
                       to_ts: dt.datetime | None = None) -> DataFrame:
     """Per customer, city changes among its versions whose event_time is in
@@ -285,3 +297,10 @@ UNION ALL SELECT 'unchanged_updates', COUNT(*) FILTER (
   WHERE operation <> 'DELETE' AND n > 1 AND NOT p_del
     AND name IS NOT DISTINCT FROM p_name AND city IS NOT DISTINCT FROM p_city) FROM p
 """
+
+CUSTOMERS_AS_OF_TIME_SQL = f"""
+SELECT customer_id, name, city, event_time, sequence_num AS __START_AT FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY sequence_num DESC) AS rn
+  FROM ({_DISTINCT_CHANGES}) e WHERE event_time <= TIMESTAMPTZ '2025-03-16 12:00:00+00')
+WHERE rn = 1 AND operation IS DISTINCT FROM 'DELETE'
+"""
