@@ -28,6 +28,7 @@ def con():
         (J.revenue_by_current_city, J.REVENUE_BY_CURRENT_CITY_SQL),
         (J.cdc_integrity_report, J.CDC_INTEGRITY_REPORT_SQL),
         (J.customers_as_of_time, J.CUSTOMERS_AS_OF_TIME_SQL),
+        (J.quarantine_reasons, J.QUARANTINE_REASONS_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )

@@ -69,3 +69,15 @@ def test_table_lifecycle_and_properties(spark):
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     assert not spark.catalog.tableExists(name)
+
+
+def test_quarantine_reasons(spark):
+    from tributary.functions.json_changes import quarantine_reason
+
+    # Made-up messages, one per reason, and one that decodes.
+    payloads = ['', '{"customer_id": 3, "na', '{"op":"i","ts_ms":1}', '{"customer_id":1,"op":"x","ts_ms":1}',
+                '{"customer_id":1,"op":"d"}', '{"customer_id":1,"op":"u","ts_ms":5}']
+    df = spark.createDataFrame([(p,) for p in payloads], "payload string")
+    got = [r[0] for r in df.select(quarantine_reason("payload")).collect()]
+    assert got == ["empty", "not a JSON object", "missing customer_id", "operation not i, u or d",
+                   "missing ts_ms", None]

@@ -73,3 +73,20 @@ def split_messages(messages: DataFrame, payload: str = "payload") -> tuple[DataF
     decoded = tagged.filter("decoded").drop("decoded", payload)
     quarantine = tagged.filter(~F.col("decoded")).select(*messages.columns)
     return decoded, quarantine
+
+
+def quarantine_reason(payload: str | Column = "payload") -> Column:
+    """Why a message does not decode, NULL when it does: empty, not a JSON
+    object, missing customer_id, operation not i/u/d, or missing ts_ms (the
+    first that applies).  Malformed text is told apart from an object with
+    missing fields by the parser's corrupt-record column."""
+    col = F.col(payload) if isinstance(payload, str) else payload
+    msg = F.from_json(col, CHANGE_JSON_DDL + ", _corrupt STRING",
+                      {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    return (
+        F.when(col.isNull() | (F.trim(col) == ""), F.lit("empty"))
+        .when(msg.isNull() | msg["_corrupt"].isNotNull(), F.lit("not a JSON object"))
+        .when(msg["customer_id"].isNull(), F.lit("missing customer_id"))
+        .when(~F.coalesce(msg["op"].isin(*OPERATIONS), F.lit(False)), F.lit("operation not i, u or d"))
+        .when(msg["ts_ms"].isNull(), F.lit("missing ts_ms"))
+    )

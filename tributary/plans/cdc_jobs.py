@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.columns import is_completed, utc_timestamp
-from tributary.functions.json_changes import tag_messages
+from tributary.functions.json_changes import quarantine_reason, tag_messages
 from tributary.operators import cdc
 from tributary.plans.common import Run, read
 from tributary.sources import tables
@@ -118,6 +118,19 @@ def decode_feed(run: Run, messages: DataFrame) -> DataFrame:
     return back.filter(F.col("outcome") == "decoded").drop("outcome", "payload")
 
 
+def quarantine_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Undecodable JSON change messages counted by reason, with the offset
+    range each reason spans, to see what the quarantine holds and why."""
+    feed = read(spark, root, "cdc_json_feed")
+    reasons = feed.select("record_offset", quarantine_reason("payload").alias("reason")).filter(
+        F.col("reason").isNotNull())
+    return reasons.groupBy("reason").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.min("record_offset").alias("first_offset"),
+        F.max("record_offset").alias("last_offset"),
+    )
+
+
 def json_changes(run: Run, root: str) -> DataFrame:
     decoded = decode_feed(run, read(run.spark, root, "cdc_json_feed"))
     return decoded.select(*CHANGE_COLUMNS)
@@ -304,3 +317,28 @@ SELECT customer_id, name, city, event_time, sequence_num AS __START_AT FROM (
   FROM ({_DISTINCT_CHANGES}) e WHERE event_time <= TIMESTAMPTZ '2025-03-16 12:00:00+00')
 WHERE rn = 1 AND operation IS DISTINCT FROM 'DELETE'
 """
+
+QUARANTINE_REASONS_SQL = """
+WITH m AS (
+  SELECT record_offset, payload,
+         CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE FALSE END AS is_object
+  FROM cdc_json_feed),
+f AS (
+  SELECT record_offset, payload, is_object,
+         CASE WHEN is_object THEN CASE WHEN json_type(payload, '$.customer_id') IN ('UBIGINT', 'BIGINT')
+              THEN TRY_CAST(json_extract(payload, '$.customer_id') AS INTEGER) END END AS customer_id,
+         CASE WHEN is_object THEN json_extract_string(payload, '$.op') END AS op,
+         CASE WHEN is_object THEN CASE WHEN json_type(payload, '$.ts_ms') IN ('UBIGINT', 'BIGINT')
+              THEN TRY_CAST(json_extract(payload, '$.ts_ms') AS BIGINT) END END AS ts_ms
+  FROM m),
+r AS (
+  SELECT record_offset,
+         CASE WHEN payload IS NULL OR trim(payload) = '' THEN 'empty'
+              WHEN NOT is_object THEN 'not a JSON object'
+              WHEN customer_id IS NULL THEN 'missing customer_id'
+              WHEN op IS NULL OR op NOT IN ('i', 'u', 'd') THEN 'operation not i, u or d'
+              WHEN ts_ms IS NULL THEN 'missing ts_ms' END AS reason
+  FROM f)
+SELECT reason, COUNT(*) AS messages, MIN(record_offset) AS first_offset, MAX(record_offset) AS last_offset
+FROM r WHERE reason IS NOT NULL GROUP BY reason
+"""
