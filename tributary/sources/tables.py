@@ -160,8 +160,9 @@ def append(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> None:
 
 
 def replace(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> None:
-    """Write a table's full contents to a folder the plan does not read."""
-    writer = df.write.mode("overwrite").format("parquet")
+    """Write a table's full contents to a new folder (never over an existing
+    one, so neither the plan's input nor anyone's data can be removed)."""
+    writer = df.write.mode("errorifexists").format("parquet")
     cols = list(partition_by)
     if cols:
         writer = writer.partitionBy(*cols)
@@ -187,7 +188,7 @@ def append_batches(df: DataFrame, path: str, batch_col: str, staging: str) -> li
     input is scanned twice in total rather than once per batch.  The batch
     values are collected to order the appends: one small value per batch.
     """
-    df.write.mode("overwrite").partitionBy(batch_col).parquet(staging)
+    df.write.mode("errorifexists").partitionBy(batch_col).parquet(staging)
     spark = df.sparkSession
     staged = spark.read.parquet(staging)
     batches = sorted(r[0] for r in staged.select(batch_col).distinct().collect())
@@ -219,4 +220,4 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, sort_cols: l
     """
     by = [partition_col, *sort_cols, *(tiebreak or [])]
     laid_out = df.repartitionByRange(*by).sortWithinPartitions(*by)
-    laid_out.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    laid_out.write.mode("errorifexists").partitionBy(partition_col).parquet(path)

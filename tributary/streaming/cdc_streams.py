@@ -80,7 +80,7 @@ def fold_scd1(spark: SparkSession, changes_root: str, spec: cdc.ChangeSpec, targ
     (tombstones kept), for readers that should not merge many folders."""
     rows = BatchFolders(spark, changes_root).read().drop("batch_id")
     payload = [c for c in rows.columns if c not in (*spec.keys, spec.sequence_by, "_deleted")]
-    cdc.latest_state_of_rows(rows, spec, payload).write.mode("overwrite").parquet(target)
+    cdc.latest_state_of_rows(rows, spec, payload).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
