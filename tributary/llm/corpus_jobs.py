@@ -11,6 +11,7 @@ from tributary.llm.decontaminate import contamination, find_passages
 from tributary.llm.line_dedup import remove_boilerplate
 from tributary.llm.packing import pack
 from tributary.llm.quality import score_quality, train_quality
+from tributary.llm.repeated_passages import remove_repeated_passages
 from tributary.llm.sampling import id_remainder
 from tributary.llm.simhash import near_duplicates
 from tributary.llm.text_labels import detect_language, score_toxicity, train_language, train_toxicity
@@ -83,3 +84,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens."""
     pieces = pack(_table(spark, folder, "documents"), tokenizer_file(), END_ID)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document earlier documents already have, and what is left of it."""
+    cleaned = remove_repeated_passages(_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
