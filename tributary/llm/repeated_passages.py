@@ -116,9 +116,9 @@ def _by_shard(shard: np.ndarray) -> Iterator[tuple[int, int, int]]:
 def _repeated_marks(rows: pa.Table) -> pa.Table:
     """For each block's distinct marks in a shard, which of them another block has too."""
     marks = [np.frombuffer(m, np.uint32) for m in rows["marks"].to_pylist()]
-    every = np.sort(np.concatenate(marks))
-    repeated = np.unique(every[1:][every[1:] == every[:-1]])
-    found = [np.packbits(np.isin(m, repeated)).tobytes() for m in marks]
+    _, place, count = np.unique(np.concatenate(marks), return_inverse=True, return_counts=True)
+    flags = np.split(count[place] > 1, np.cumsum([len(m) for m in marks])[:-1])
+    found = [np.packbits(f).tobytes() for f in flags]
     return pa.table({"block": rows["block"], "shard": rows["shard"], "found": pa.array(found, pa.binary())})
 
 
