@@ -36,8 +36,15 @@ NO_ID = np.iinfo(np.int64).max
 _GAP = 255
 
 
-def _pack(*arrays: np.ndarray) -> bytes:
-    return zstandard.compress(b"".join(np.ascontiguousarray(a).tobytes() for a in arrays), 1)
+def _pack(data: np.ndarray, level: int = 3) -> bytes:
+    """Compressed bytes of ``data``: of numbers, all first bytes, then all second ones and so on."""
+    planes = data.reshape(-1, 1).view(np.uint8).T
+    return zstandard.compress(np.ascontiguousarray(planes).tobytes(), level)
+
+
+def _unpack(packed: bytes, kind: type = np.uint8) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind)[:, 0]
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,7 +53,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = batch.column(0).fill_null(NO_ID).to_numpy()
         for row, stop, data, bounds in text_blocks(batch.column(1), max_bytes=BLOCK_BYTES):
             yield pa.RecordBatch.from_pydict({
-                "block": [number], "ids": [ids[row:stop].tobytes()], "bounds": [bounds.tobytes()], "data": [_pack(data)],
+                "block": [number], "ids": [ids[row:stop].tobytes()], "bounds": [bounds.tobytes()], "data": [_pack(data, 6)],
             })
             number += 1
 
@@ -61,8 +68,7 @@ def _read(batch: pa.RecordBatch) -> Iterator[tuple[int, _Block, int]]:
     """(block number, block, row) for each row of a batch."""
     for row in range(batch.num_rows):
         number, ids, bounds, data = (batch.column(c)[row].as_py() for c in ("block", "ids", "bounds", "data"))
-        data = np.frombuffer(zstandard.decompress(data), np.uint8)
-        yield number, _Block(np.frombuffer(ids, np.int64), np.frombuffer(bounds, np.int64), data), row
+        yield number, _Block(np.frombuffer(ids, np.int64), np.frombuffer(bounds, np.int64), _unpack(data)), row
 
 
 class Anchors(NamedTuple):
@@ -115,7 +121,7 @@ def _by_shard(shard: np.ndarray) -> Iterator[tuple[int, int, int]]:
 
 def _repeated_marks(rows: pa.Table) -> pa.Table:
     """For each block's distinct marks in a shard, which of them another block has too."""
-    marks = [np.frombuffer(m, np.uint32) for m in rows["marks"].to_pylist()]
+    marks = [np.cumsum(_unpack(m, np.uint32), dtype=np.uint32) for m in rows["marks"].to_pylist()]
     _, place, count = np.unique(np.concatenate(marks), return_inverse=True, return_counts=True)
     flags = np.split(count[place] > 1, np.cumsum([len(m) for m in marks])[:-1])
     found = [np.packbits(f).tobytes() for f in flags]
@@ -184,7 +190,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     other; rows without one count as later than all others.
     """
     spark = docs.sparkSession
-    shards = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = saved(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _blocks, "block long, ids binary, bounds binary, data binary"), "blocks")
 
@@ -193,7 +199,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
             for number, block, _ in _read(batch):
                 anchors = find_anchors(block.data, block.bounds, length, shards)
                 one = np.flatnonzero(np.diff(anchors.entry, prepend=-1))
-                parts = [(s, anchors.mark[one[a:b]].astype(np.uint32).tobytes()) for s, a, b in _by_shard(anchors.shard[one])]
+                parts = [(s, _pack(np.diff(anchors.mark[one[a:b]], prepend=0).astype(np.uint32))) for s, a, b in _by_shard(anchors.shard[one])]
                 yield pa.RecordBatch.from_pydict({
                     "block": pa.array([number] * len(parts), pa.int64()), "shard": pa.array([s for s, _ in parts], pa.int32()),
                     "marks": pa.array([m for _, m in parts], pa.binary()),
@@ -219,33 +225,30 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
                 size = last - first + length
                 owner = block.ids[np.searchsorted(block.bounds, first, "right") - 1]
                 parts = [
-                    (s, b - a, _pack(mark[a:b], first[a:b], size[a:b], owner[a:b], block.data[_ragged(first[a:b], size[a:b])]))
+                    (s, _pack(np.concatenate([x[a:b] for x in (mark, first, size, owner)])),
+                     _pack(block.data[_ragged(first[a:b], size[a:b])]))
                     for s, a, b in _by_shard(shard)
                 ]
                 yield pa.RecordBatch.from_pydict({
                     "shard": pa.array([p[0] for p in parts], pa.int32()), "block": pa.array([number] * len(parts), pa.int64()),
-                    "n": pa.array([p[1] for p in parts], pa.int64()), "packed": pa.array([p[2] for p in parts], pa.binary()),
+                    "numbers": pa.array([p[1] for p in parts], pa.binary()), "texts": pa.array([p[2] for p in parts], pa.binary()),
                 })
 
     def judge(rows: pa.Table) -> pa.Table:
-        counts = rows["n"].to_numpy()
-        numbers, texts = [], []
-        for n, packed in zip(counts.tolist(), rows["packed"].to_pylist(), strict=True):
-            raw = np.frombuffer(zstandard.decompress(packed), np.uint8)
-            numbers.append(raw[:32 * n].view(np.int64).reshape(4, n))
-            texts.append(raw[32 * n:])
+        numbers = [_unpack(n, np.int64).reshape(4, -1) for n in rows["numbers"].to_pylist()]
+        texts = np.concatenate([_unpack(t) for t in rows["texts"].to_pylist()])
         mark, first, size, owner = np.concatenate(numbers, 1)
-        stretch, low, high = shared_windows(np.concatenate(texts), size, mark, owner, length)
+        stretch, low, high = shared_windows(texts, size, mark, owner, length)
         order = np.argsort(stretch, kind="stable")
         stretch, low, high = stretch[order], low[order] + first[stretch[order]], high[order] + first[stretch[order]]
-        source = np.repeat(np.arange(len(counts)), counts)[stretch]
+        source = np.repeat(np.arange(len(numbers)), [n.shape[1] for n in numbers])[stretch]
         parts = list(_by_shard(source))
         return pa.table({
             "block": rows["block"].take(pa.array([s for s, _, _ in parts], pa.int64())),
-            "runs": pa.array([_pack(low[a:b], high[a:b]) for _, a, b in parts], pa.binary()),
+            "runs": pa.array([_pack(np.concatenate([low[a:b], high[a:b]])) for _, a, b in parts], pa.binary()),
         })
 
-    runs = blocks.join(found, "block").mapInArrow(deal_stretches, "shard int, block long, n long, packed binary")
+    runs = blocks.join(found, "block").mapInArrow(deal_stretches, "shard int, block long, numbers binary, texts binary")
     runs = runs.groupBy("shard").applyInArrow(judge, "block long, runs binary")
     runs = runs.groupBy("block").agg(F.collect_list("runs").alias("runs"))
 
@@ -254,7 +257,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
             for _, block, row in _read(batch):
                 change = np.zeros(len(block.data) + 1, np.int32)
                 for packed in batch.column("runs")[row].as_py() or []:
-                    low, high = np.frombuffer(zstandard.decompress(packed), np.int64).reshape(2, -1)
+                    low, high = _unpack(packed, np.int64).reshape(2, -1)
                     np.add.at(change, low, 1)
                     np.add.at(change, high + length, -1)
                 gone = np.cumsum(change[:-1]) > 0
