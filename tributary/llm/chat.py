@@ -24,7 +24,7 @@ LEARNED_ROLE = "assistant"
 
 def _escaped(text: Column) -> Column:
     """One more backslash within each ``<`` and ``|`` that only backslashes part."""
-    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\\\|")
+    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|")
 
 
 def _unescaped(text: str) -> str:

@@ -142,11 +142,11 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 2) -> Data
     of their group has one.
     """
     groups = near_duplicates(docs, shingle, radius).groupBy("doc_id").agg(
-        F.count("*").alias("rows"), F.min("component_id").alias("component_id")
+        F.count("*").alias("_rows"), F.min("component_id").alias("component_id")
     )
     kept = saved(groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-                 .select(F.col("doc_id").alias("kept_id"), "rows"), "kept")
-    found = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]))
-    once = found.filter("rows = 1 or kept_id is null").select(*[docs[c] for c in docs.columns])
-    repeated = found.filter("rows > 1 and kept_id is not null").select(*[docs[c] for c in docs.columns])
+                 .select(F.col("doc_id").alias("_kept_id"), "_rows"), "kept")
+    found = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]))
+    once = found.filter("_rows = 1 or _kept_id is null").select(*[docs[c] for c in docs.columns])
+    repeated = found.filter("_rows > 1 and _kept_id is not null").select(*[docs[c] for c in docs.columns])
     return once.union(repeated.dropDuplicates(["doc_id"]))
