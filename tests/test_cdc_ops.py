@@ -1,8 +1,6 @@
-"""Type 1 and type 2 change capture on a small built change stream.
+"""Type 1 and type 2 change capture on a few customers, each with its own kind of history.
 
-Customer changes n = 0..14: key n % 5, city by n % 3, DELETE when n % 7 == 0,
-else UPDATE when n % 5 == 0, else INSERT, sequence n.  The answer must not
-depend on arrival order or batching.
+The answer must not depend on arrival order or batching.
 """
 
 import datetime as dt
@@ -14,26 +12,31 @@ from pyspark.sql import functions as F
 
 from tributary.operators import cdc
 
-CITIES = ("London", "New York", "Singapore")
 SCHEMA = "customer_id int, name string, city string, operation string, sequence_num long, event_time timestamp"
 
+START = dt.datetime(2025, 3, 1)
+# Made-up changes: (customer, city, operation, sequence); each happens that many minutes after START.
+CHANGES = [
+    (11, "Oslo", "INSERT", 1), (11, "Turin", "UPDATE", 4),
+    # Inserted again after a delete.
+    (12, "Quito", "INSERT", 2), (12, None, "DELETE", 5), (12, "Perth", "INSERT", 9),
+    # Deleted without ever having existed.
+    (13, None, "DELETE", 3),
+    (14, "Lagos", "INSERT", 6), (14, None, "DELETE", 8),
+    # Updated after a delete.
+    (15, "Hanoi", "INSERT", 7), (15, "Kyoto", "UPDATE", 10), (15, None, "DELETE", 12), (15, "Minsk", "UPDATE", 13),
+]
 SCD2 = {
-    (0, "Singapore", 5, 10), (0, "New York", 10, None),
-    (1, "New York", 1, 6), (1, "London", 6, 11), (1, "Singapore", 11, None),
-    (2, "Singapore", 2, 7), (2, "London", 12, None),
-    (3, "London", 3, 8), (3, "Singapore", 8, 13), (3, "New York", 13, None),
-    (4, "New York", 4, 9), (4, "London", 9, 14),
+    (11, "Oslo", 1, 4), (11, "Turin", 4, None),
+    (12, "Quito", 2, 5), (12, "Perth", 9, None),
+    (14, "Lagos", 6, 8),
+    (15, "Hanoi", 7, 10), (15, "Kyoto", 10, 12), (15, "Minsk", 13, None),
 }
-SCD1 = {0: "New York", 1: "Singapore", 2: "London", 3: "New York"}
+SCD1 = {11: "Turin", 12: "Perth", 15: "Minsk"}
 
 
 def events():
-    t0 = dt.datetime(2025, 3, 1)
-    out = []
-    for n in range(15):
-        op = "DELETE" if n % 7 == 0 else ("UPDATE" if n % 5 == 0 else "INSERT")
-        out.append((n % 5, f"Customer_{n % 5}", CITIES[n % 3], op, n, t0 + dt.timedelta(minutes=n)))
-    return out
+    return [(who, f"N{who}", city, op, at, START + dt.timedelta(minutes=at)) for who, city, op, at in CHANGES]
 
 
 def check(spark, rows):
@@ -80,15 +83,15 @@ def test_point_in_time_and_change_count(spark):
     df = spark.createDataFrame(events(), SCHEMA)
     versions = cdc.scd2(df, cdc.CUSTOMER_CHANGES)
     at7 = {r["customer_id"]: r["city"] for r in cdc.scd2_at(versions, 7).collect()}
-    assert at7 == {0: "Singapore", 1: "London", 3: "London", 4: "New York"}
+    assert at7 == {11: "Turin", 14: "Lagos", 15: "Hanoi"}
     counts = cdc.scd2_changes(versions, ["customer_id"], "city", "event_time",
                               F.lit(dt.datetime(2025, 3, 1)), F.lit(dt.datetime(2025, 3, 2)))
     got = {r["customer_id"]: r["city_changes"] for r in counts.collect()}
-    assert got == {0: 1, 1: 2, 2: 1, 3: 2, 4: 1}
+    assert got == {11: 1, 12: 1, 14: 0, 15: 2}
 
 
 @settings(max_examples=5, deadline=None)
-@given(st.permutations(list(range(15))), st.integers(min_value=1, max_value=6))
+@given(st.permutations(list(range(len(CHANGES)))), st.integers(min_value=1, max_value=6))
 def test_hypothesis_orders_and_segments(spark, order, segments):
     rows = events()
     shuffled = [rows[i] for i in order]
@@ -102,14 +105,14 @@ def test_as_of_state_for_facts(spark):
     changes = spark.createDataFrame(events(), SCHEMA)
     t0 = dt.datetime(2025, 3, 1)
     facts = spark.createDataFrame(
-        [(1, 1, t0 + dt.timedelta(minutes=6, seconds=30)), (2, 2, t0 + dt.timedelta(minutes=7)),
-         (3, 2, t0 + dt.timedelta(minutes=3)), (4, None, t0), (5, 0, t0 - dt.timedelta(days=1))],
+        [(1, 11, t0 + dt.timedelta(minutes=4, seconds=30)), (2, 12, t0 + dt.timedelta(minutes=7)),
+         (3, 12, t0 + dt.timedelta(minutes=3)), (4, None, t0), (5, 11, t0 - dt.timedelta(days=1))],
         "order_id long, customer_id int, order_time timestamp",
     )
     out = cdc.state_as_of(facts, "order_time", changes, cdc.CUSTOMER_CHANGES, "event_time", ["city"],
                           num_segments=3)
     got = {r["order_id"]: r["city"] for r in out.collect()}
-    assert got == {1: "London", 2: None, 3: "Singapore", 4: None, 5: None}
+    assert got == {1: "Turin", 2: None, 3: "Quito", 4: None, 5: None}
 
 
 def test_events_without_key_or_sequence_are_left_out_and_counted(spark):
@@ -130,4 +133,4 @@ def test_state_at_time(spark):
     at = F.lit(dt.datetime(2025, 3, 1, 0, 7))
     got = {r["customer_id"]: (r["city"], r["__START_AT"])
            for r in cdc.state_at_time(df, cdc.CUSTOMER_CHANGES, "event_time", at).collect()}
-    assert got == {0: ("Singapore", 5), 1: ("London", 6), 3: ("London", 3), 4: ("New York", 4)}
+    assert got == {11: ("Turin", 4), 14: ("Lagos", 6), 15: ("Hanoi", 7)}

@@ -17,14 +17,6 @@ def test_tier_edges(spark):
     assert got == ["STANDARD", "SILVER", "SILVER", "GOLD", "GOLD", "PLATINUM", "STANDARD"]
 
 
-def test_label_and_interval_shift(spark):
-    t = dt.datetime(2025, 3, 1, 0, 0, 30)
-    df = spark.createDataFrame([(7, t, 0.5), (None, t, 0.0)], "id int, ts timestamp, f double")
-    rows = df.select(C.label("Customer_", "id").alias("l"), C.shift_back("ts", 30, F.col("f")).alias("s")).collect()
-    assert rows[0]["l"] == "Customer_7" and rows[1]["l"] is None
-    assert rows[0]["s"] == dt.datetime(2025, 3, 1, 0, 0, 15) and rows[1]["s"] == t
-
-
 def test_utc_date_ignores_session_zone(spark):
     df = spark.range(1).select(C.utc_timestamp(dt.datetime(2025, 3, 1, 23, 30)).alias("ts"))
     old = spark.conf.get("spark.sql.session.timeZone")
@@ -81,3 +73,13 @@ def test_quarantine_reasons(spark):
     got = [r[0] for r in df.select(quarantine_reason("payload")).collect()]
     assert got == ["empty", "not a JSON object", "missing customer_id", "operation not i, u or d",
                    "missing ts_ms", None]
+
+
+def test_only_single_json_objects_decode(spark):
+    from tributary.functions.json_changes import tag_messages
+
+    # Made-up messages: a whole one, then text after it, an array, two objects, a wrong type, and none.
+    good = '{"customer_id": 5, "name": "N", "city": "Oslo", "op": "u", "ts_ms": 1}'
+    rows = [(good,), (good + "xyz",), (f"[{good}]",), (f"{good},{good}",), (good.replace("5", '"five"'),), ("",), (None,)]
+    tagged = tag_messages(spark.createDataFrame(rows, "payload string"))
+    assert [r["decoded"] for r in tagged.collect()] == [True] + [False] * 6

@@ -53,17 +53,6 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(col_of(ts)) / F.lit(86400)).cast("int"))
 
 
-def label(prefix: str, ident: str | Column) -> Column:
-    """A label made of a prefix and an id, NULL when the id is NULL."""
-    return F.concat(F.lit(prefix), col_of(ident).cast("string"))
-
-
-def shift_back(ts: str | Column, seconds: float, fraction: Column) -> Column:
-    """Move a timestamp back by ``seconds`` times a fraction in [0, 1)."""
-    micros = F.floor(F.lit(seconds * 1_000_000.0) * fraction).cast("long")
-    return F.timestamp_micros(F.unix_micros(col_of(ts)) - micros)
-
-
 def utc_timestamp(value: dt.datetime) -> Column:
     """A timestamp literal; naive datetimes are taken as UTC."""
     if value.tzinfo is None:

@@ -22,9 +22,14 @@ OPERATIONS = {"i": "INSERT", "u": "UPDATE", "d": "DELETE"}
 
 
 def parsed(payload: str | Column = "payload") -> Column:
-    """The payload parsed against the declared fields (NULL when not an object)."""
+    """The payload parsed against the declared fields, NULL when it is not one JSON object.
+
+    It is parsed as the only element of an array, because the parser ignores what follows
+    a complete object.
+    """
     col = F.col(payload) if isinstance(payload, str) else payload
-    return F.from_json(col, CHANGE_JSON_DDL, {"mode": "PERMISSIVE"})
+    found = F.from_json(F.concat(F.lit("["), col, F.lit("]")), f"array<struct<{CHANGE_JSON_DDL}>>")
+    return F.when(F.size(found) == 1, found[0])
 
 
 def operation(op: Column) -> Column:
@@ -85,7 +90,7 @@ def quarantine_reason(payload: str | Column = "payload") -> Column:
                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
     return (
         F.when(col.isNull() | (F.trim(col) == ""), F.lit("empty"))
-        .when(msg.isNull() | msg["_corrupt"].isNotNull(), F.lit("not a JSON object"))
+        .when(parsed(col).isNull() | msg.isNull() | msg["_corrupt"].isNotNull(), F.lit("not a JSON object"))
         .when(msg["customer_id"].isNull(), F.lit("missing customer_id"))
         .when(~F.coalesce(msg["op"].isin(*OPERATIONS), F.lit(False)), F.lit("operation not i, u or d"))
         .when(msg["ts_ms"].isNull(), F.lit("missing ts_ms"))

@@ -100,7 +100,7 @@ def retention_apply(spark: SparkSession, root: str, retain_hours: float = H.DEFA
     """
     run = Run(spark, "retention")
     _, kept = expire_history(run, account_history(spark, root), retain_hours)
-    return kept.select(*HISTORY_COLUMNS)
+    return kept.select(*HISTORY_COLUMNS).withColumn("_version", F.col("_version").cast("long"))
 
 
 def read_retained(spark: SparkSession, table: str, v: int) -> DataFrame:
@@ -148,7 +148,7 @@ def restore_version(spark: SparkSession, root: str, n: int | None = None) -> Dat
                   .select(*HISTORY_COLUMNS), path, partition_by=("_version",))
     tables.refresh_partitions(spark, name)
     return spark.table(name).filter(F.col("_version") == hi + 1).select(
-        "account_id", "balance", "status", "_deleted", "_version", "_operation"
+        "account_id", "balance", "status", "_deleted", F.col("_version").cast("long").alias("_version"), "_operation"
     )
 
 
@@ -171,7 +171,7 @@ def delete_audit(spark: SparkSession, root: str, user: str | None = None) -> Dat
     tables.append(new.select(*HISTORY_COLUMNS), path, partition_by=("_version",))
     tables.refresh_partitions(spark, name)
     audit = spark.table(name).filter(F.col("_operation") == "DELETE")
-    return audit.groupBy(F.col("_version").alias("version")).agg(
+    return audit.groupBy(F.col("_version").cast("long").alias("version")).agg(
         F.max("_commit_ts").alias("timestamp"),
         F.max("_user").alias("user_name"),
         F.count_if("_deleted").alias("rows_deleted"),

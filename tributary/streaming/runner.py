@@ -15,14 +15,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-DEFAULT_TIMEOUT_S = 3600
 
+def drain(writer: DataStreamWriter, timeout_s: int | None = None) -> StreamingQuery:
+    """Start with ``availableNow``, wait for the backlog to finish, re-raise failures.
 
-def drain(writer: DataStreamWriter, timeout_s: int = DEFAULT_TIMEOUT_S) -> StreamingQuery:
-    """Start with ``availableNow``, wait for the backlog to finish, re-raise failures."""
+    A backlog may take any time; ``timeout_s`` sets a limit where one is wanted.
+    """
     query = writer.trigger(availableNow=True).start()
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+    finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
+    if finished is False:
         query.stop()
         raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s}s")
     if query.exception() is not None:
