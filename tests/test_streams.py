@@ -87,7 +87,7 @@ def test_cdc_streams_equal_batch_for_out_of_order_batches(spark):
     from tests.test_cdc_ops import SCD1, SCD2, events
 
     rows = events()
-    order = [14, 3, 9, 0, 12, 5, 7, 1, 11, 2, 6, 13, 4, 8, 10]
+    order = [7, 10, 4, 0, 11, 5, 2, 9, 1, 8, 3, 6]
     files = [[rows[i] for i in order[:5]], [rows[i] for i in order[5:6]], [rows[i] for i in order[6:]]]
     root = fresh_dir(spark, "cdc-stream-test")
     base = 1_700_000_000
@@ -107,7 +107,8 @@ def test_cdc_streams_equal_batch_for_out_of_order_batches(spark):
     v1s = cdc_streams.scd1_snapshot_stream(spark, stream, cdc.CUSTOMER_CHANGES, f"{root}/state", f"{root}/chk3")
     assert {r["customer_id"]: r["city"] for r in v1s.collect()} == SCD1
     folded = cdc_streams.fold_scd1(spark, f"{root}/changes", cdc.CUSTOMER_CHANGES, f"{root}/folded")
-    assert folded.filter("_deleted").count() == 1
+    # Customers 13 and 14 end deleted.
+    assert folded.filter("_deleted").count() == 2
 
 
 def test_builtin_watermark_judges_late_rows_by_previous_batch(spark):
