@@ -81,13 +81,8 @@ class Anchors(NamedTuple):
     entry: np.ndarray  # number of the run's (shard, mark) among the distinct ones
 
 
-def find_anchors(data: np.ndarray, bounds: np.ndarray, length: int, shards: int) -> Anchors:
-    """The anchors of all windows that lie within one document."""
-    sizes = np.diff(bounds)
-    starts = np.arange(max(0, len(data) - length + 1))
-    starts = starts[starts + length <= np.repeat(bounds[1:], sizes)[:len(starts)]]
-    if not len(starts):
-        return Anchors(*[np.zeros(0, np.int64)] * 5)
+def _piece_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of the ``ANCHOR`` bytes from each place on."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,)).copy()
     grams = len(data) - ANCHOR + 1
@@ -96,6 +91,18 @@ def find_anchors(data: np.ndarray, bounds: np.ndarray, length: int, shards: int)
         hashes = (hashes ^ (hashes >> np.uint64(29)) ^ eight[8:8 + grams]) * np.uint64(0xD6E8FEB86659FD93)
         hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> np.uint64(29)
+    return hashes
+
+
+def find_anchors(data: np.ndarray, bounds: np.ndarray, length: int, shards: int) -> Anchors:
+    """The anchors of all windows that lie within one document."""
+    sizes = np.diff(bounds)
+    starts = np.arange(max(0, len(data) - length + 1))
+    starts = starts[starts + length <= np.repeat(bounds[1:], sizes)[:len(starts)]]
+    if not len(starts):
+        return Anchors(*[np.zeros(0, np.int64)] * 5)
+    hashes = _piece_hashes(data)
+    grams = len(hashes)
     # The low bits carry the place, so that the least value tells where it was found.
     place = np.uint64((1 << int(grams).bit_length()) - 1)
     least, width, reach = (hashes & ~place) | np.arange(grams, dtype=np.uint64), length - ANCHOR + 1, 1
@@ -134,6 +141,25 @@ def _ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def _may_share(text: np.ndarray, sizes: np.ndarray, marks: np.ndarray, length: int) -> np.ndarray:
+    """Which of these different stretches may have a window in common with another one.
+
+    A window that two stretches share holds their anchor and, on one side of it at least,
+    half of the other bytes.  So the stretches also share the anchor with that half.
+    """
+    half = -(-(length - ANCHOR) // 2)
+    ends = np.cumsum(sizes)
+    hashes = _piece_hashes(text)
+    at = np.flatnonzero((hashes >> np.uint64(32)).astype(np.uint32) == np.repeat(marks.astype(np.uint32), sizes)[:len(hashes)])
+    owner = np.searchsorted(ends, at, "right")
+    out = np.zeros(len(sizes), bool)
+    for low, high in ((at - half, at + ANCHOR), (at, at + ANCHOR + half)):
+        inside = (low >= (ends - sizes)[owner]) & (high <= ends[owner])
+        _, same, count = np.unique(xxh64(text, low[inside], high[inside]), return_inverse=True, return_counts=True)
+        out[owner[inside][count[same] > 1]] = True
+    return out
+
+
 def shared_windows(data: np.ndarray, sizes: np.ndarray, marks: np.ndarray, docs: np.ndarray,
                    length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(stretch, first, last): runs of windows in stretches that a smaller document has too.
@@ -150,6 +176,10 @@ def shared_windows(data: np.ndarray, sizes: np.ndarray, marks: np.ndarray, docs:
     # Only anchors with several different stretches can share some windows and not others.
     _, anchor, variants = np.unique(marks[one], return_inverse=True, return_counts=True)
     mixed = np.flatnonzero(variants[anchor] > 1)
+    if len(mixed):
+        size = sizes[one[mixed]]
+        text = data[_ragged((ends - sizes)[one[mixed]], size)]
+        mixed = mixed[_may_share(text, size, marks[one[mixed]], length)]
     if not len(mixed):
         return whole
     size = sizes[one[mixed]]
