@@ -30,6 +30,7 @@ from tributary.llm.suffix_array import permuted_common_prefixes, suffix_array
 
 ANCHOR = 16
 BLOCK_BYTES = 1 << 20
+SLICE = 1 << 15
 #: Stands for a missing doc_id: larger than any other.
 NO_ID = np.iinfo(np.int64).max
 #: A byte that UTF-8 text never has.
@@ -94,22 +95,30 @@ def _piece_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def _picked_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """The hash of each window's anchor, found in slices that fit a processor's cache."""
+    out = np.empty(len(data) - length + 1, np.uint64)
+    # The low bits carry the place, so that the least value tells where it was found.
+    place = np.uint64((1 << (SLICE + length).bit_length()) - 1)
+    for begin in range(0, len(out), SLICE):
+        hashes = _piece_hashes(data[begin:begin + SLICE + length - 1])
+        least, width, reach = (hashes & ~place) | np.arange(len(hashes), dtype=np.uint64), length - ANCHOR + 1, 1
+        while 2 * reach <= width:
+            least, reach = np.minimum(least[:-reach], least[reach:]), 2 * reach
+        least = np.minimum(least[:len(least) - width + reach], least[width - reach:])
+        out[begin:begin + SLICE] = hashes[(least & place).astype(np.int64)]
+    return out
+
+
 def find_anchors(data: np.ndarray, bounds: np.ndarray, length: int, shards: int) -> Anchors:
     """The anchors of all windows that lie within one document."""
-    sizes = np.diff(bounds)
-    starts = np.arange(max(0, len(data) - length + 1))
-    starts = starts[starts + length <= np.repeat(bounds[1:], sizes)[:len(starts)]]
+    fits = np.zeros(max(0, len(data) - length + 1), bool)
+    for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+        fits[begin:max(begin, end - length + 1)] = True
+    starts = np.flatnonzero(fits)
     if not len(starts):
         return Anchors(*[np.zeros(0, np.int64)] * 5)
-    hashes = _piece_hashes(data)
-    grams = len(hashes)
-    # The low bits carry the place, so that the least value tells where it was found.
-    place = np.uint64((1 << int(grams).bit_length()) - 1)
-    least, width, reach = (hashes & ~place) | np.arange(grams, dtype=np.uint64), length - ANCHOR + 1, 1
-    while 2 * reach <= width:
-        least, reach = np.minimum(least[:-reach], least[reach:]), 2 * reach
-    least = np.minimum(least[starts], least[starts + width - reach])
-    picked = hashes[(least & place).astype(np.int64)]
+    picked = _picked_hashes(data, length)[starts]
     begins = np.flatnonzero((np.diff(picked, prepend=~picked[:1]) != 0) | (np.diff(starts, prepend=-2) != 1))
     first, last, picked = starts[begins], starts[np.append(begins[1:], len(starts)) - 1], picked[begins]
     shard = (picked & np.uint64(0xFFFFFFFF)).astype(np.int64) % shards
