@@ -7,11 +7,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tributary.operators.history import HistoryError
 from tributary.session import fresh_dir
 from tributary.sources.tables import ACTIVITY_SCHEMA
-from tributary.streaming import append, arrival_windows
+from tributary.streaming import append, windows
 from tributary.streaming.runner import Snapshots
 from tributary.streaming.sources import landed_files
+from tributary.streaming.versions import VersionedAppends
 
 MIDNIGHT = dt.datetime(2025, 3, 1)
 
@@ -40,22 +42,31 @@ LATE_CASE = [
 EXPECTED = {(at(0), at(30)): 1.0, (at(30), at(60)): 2.0, (at(60), at(90)): 64.0}
 
 
-def run_windows(spark, files, per_batch):
-    root = fresh_dir(spark, "arrival-test")
-    land(spark, f"{root}/landing", files)
-    events = landed_files(spark, f"{root}/landing", ACTIVITY_SCHEMA, max_files_per_batch=per_batch)
-    return arrival_windows.run_arrival_windows(spark, events, f"{root}/state", f"{root}/chk")
-
-
 def test_late_rows_judged_at_arrival_for_any_batching(spark):
     for files, per_batch in ((LATE_CASE, 1), ([sum(LATE_CASE, [])], 1), (LATE_CASE, 3)):
-        job = run_windows(spark, files, per_batch)
-        got = {(r["window"]["start"], r["window"]["end"]): r["total_amount"] for r in job.windows().collect()}
+        root = fresh_dir(spark, "window-test")
+        land(spark, f"{root}/landing", files)
+        events = landed_files(spark, f"{root}/landing", ACTIVITY_SCHEMA, max_files_per_batch=per_batch)
+        out = windows.run_windowed_totals(spark, events, f"{root}/out", f"{root}/chk")
+        got = {(r["window"]["start"], r["window"]["end"]): r["total_amount"] for r in out.collect()}
         assert got == EXPECTED
-        counts = job.late_counts().first()
+        counts = windows.count_late_rows(spark, events, f"{root}/counts", f"{root}/chk2").first()
         assert (counts["rows_read"], counts["rows_late"], counts["rows_counted"]) == (8, 3, 5)
 
 
+def test_append_only_table_reads_at_versions_and_times(spark):
+    root = fresh_dir(spark, "versions-test")
+    land(spark, f"{root}/landing", LATE_CASE)
+    table = VersionedAppends(spark, f"{root}/out", ACTIVITY_SCHEMA, "arrived_at")
+    table.append(landed_files(spark, f"{root}/landing", ACTIVITY_SCHEMA, max_files_per_batch=1), f"{root}/chk")
+    assert [table.at_version(v).count() for v in range(4)] == [3, 4, 7, 8]
+    rows = table.at_time(at(141)).collect()
+    assert (len(rows), {r["version"] for r in rows}) == (4, {1})
+    for read in (lambda: table.at_time(at(120)), lambda: table.at_version(4), lambda: table.at_version(-1)):
+        with pytest.raises(HistoryError):
+            read()
+
+
 def test_append_stream_restart_neither_loses_nor_repeats(spark):
     root = fresh_dir(spark, "restart-test")
     land(spark, f"{root}/landing", LATE_CASE[:2])
@@ -111,20 +122,6 @@ def test_cdc_streams_equal_batch_for_out_of_order_batches(spark):
     assert folded.filter("_deleted").count() == 2
 
 
-def test_builtin_watermark_judges_late_rows_by_previous_batch(spark):
-    from tributary.streaming import windows
-
-    root = fresh_dir(spark, "builtin-window-test")
-    land(spark, f"{root}/landing", LATE_CASE)
-    events = landed_files(spark, f"{root}/landing", ACTIVITY_SCHEMA, max_files_per_batch=1)
-    out = windows.run_windowed_totals(spark, events, f"{root}/out", f"{root}/chk")
-    got = {(r["window"]["start"], r["window"]["end"]): r["total_amount"] for r in out.collect()}
-    # The row at 10 s arrives one batch after the watermark reached 60 s and is still
-    # accepted; the next batch's rows at 12 s and 59 s are dropped.
-    assert got == {(at(0), at(30)): 9.0, (at(30), at(60)): 2.0, (at(60), at(90)): 64.0}
-    assert windows.open_window_rows(spark, f"{root}/chk") == 2
-
-
 def test_upsert_stream_replay_after_crash_changes_nothing(spark):
     from tributary.sources.tables import KEYED_UPDATE_SCHEMA
     from tributary.streaming import upserts

@@ -51,8 +51,8 @@ class BatchFolders:
     """An append-only table made of one folder per micro-batch.
 
     Batch ``n`` writes ``<root>/batch_id=<n>`` in overwrite mode, so a replay
-    replaces its own partial output and never doubles rows.  Reading the root
-    gives every batch, with ``batch_id`` as a partition column.
+    replaces its own partial output and never doubles rows.  Reading gives every
+    finished batch, with ``batch_id`` as a partition column.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -69,7 +69,9 @@ class BatchFolders:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.option("basePath", self.root).parquet(self.root)
+        fs, done = _fs(self.spark, f"{self.root}/batch_id=*/_SUCCESS")
+        finished = [str(f.getPath().getParent()) for f in fs.globStatus(done) or []]
+        return reader.option("basePath", self.root).parquet(*(finished or [self.root]))
 
 
 class Snapshots:

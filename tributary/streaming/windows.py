@@ -1,64 +1,68 @@
-"""Watermarked tumbling-window totals on a stream.
+"""Tumbling-window totals on a stream, with late rows judged at their arrival.
 
-``withWatermark`` bounds the state: a window's partial sums are kept until
-the watermark (greatest event time seen minus the delay) passes the window's
-end, then the window is emitted once (append mode) and its state dropped.
-Rows whose window has already closed when they arrive are discarded.  The
-aggregate is the same ``windowed_sum`` plan as the batch job, plus a row
-count per window so the rows actually counted can be reconciled.
+A row is late when its window's end plus the delay is at or before its arrival time.
+This depends on the row alone, so totals are the same however arrivals are cut into
+micro-batches.  Late rows add nothing to a total, but their event time still counts
+towards the watermark.
+
+``withWatermark`` bounds the state: a window is emitted once, when the watermark (the
+greatest event time seen less the delay) reaches its end, and its state is dropped then.
+The stream must be read in order of arrival, and no event may arrive before it happens;
+the watermark then never passes the window of a row that is not late.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.streaming.runner import drain
+from tributary.streaming.append import append_stream
+from tributary.streaming.fanout import per_batch_counts
 
 
-def windowed_totals(
-    events: DataFrame,
-    time_col: str,
-    key: str,
-    amount: str,
-    length: str = "30 seconds",
-    delay: str = "1 minute",
-) -> DataFrame:
-    return (
-        events.withWatermark(time_col, delay)
-        .groupBy(F.window(time_col, length).alias("window"), key)
-        .agg(F.sum(amount).alias("total_amount"), F.count(F.lit(1)).alias("rows"))
-    )
+def is_late(time_col: str, arrival_col: str, length_s: int = 30, delay_s: int = 60) -> Column:
+    """Whether a row's window had been closed for ``delay_s`` seconds when it arrived."""
+    second = F.unix_seconds(time_col)
+    end = F.timestamp_seconds(second - F.pmod(second, F.lit(length_s)) + F.lit(length_s + delay_s))
+    return end <= F.col(arrival_col)
 
 
-def run_windowed_totals(
-    spark: SparkSession,
+def windowed_totals(
     events: DataFrame,
-    table_path: str,
-    checkpoint: str,
     time_col: str = "event_time",
+    arrival_col: str = "arrived_at",
     key: str = "user_id",
     amount: str = "amount",
+    length_s: int = 30,
+    delay_s: int = 60,
 ) -> DataFrame:
-    """Drain the stream into an append-only table of closed windows."""
-    agg = windowed_totals(events, time_col, key, amount)
-    writer = (
-        agg.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", table_path)
-        .option("checkpointLocation", checkpoint)
+    """(window, key, total_amount) of the closed windows that hold a row in time."""
+    timely = ~is_late(time_col, arrival_col, length_s, delay_s)
+    return (
+        events.withColumn("_timely", timely)
+        .withWatermark(time_col, f"{delay_s} seconds")
+        .groupBy(F.window(time_col, f"{length_s} seconds").alias("window"), key)
+        .agg(F.sum(F.when(F.col("_timely"), F.col(amount))).alias("total_amount"), F.count_if("_timely").alias("_rows"))
+        .filter("_rows > 0")
+        .drop("_rows")
     )
-    drain(writer)
+
+
+def run_windowed_totals(spark: SparkSession, events: DataFrame, table_path: str, checkpoint: str, **columns) -> DataFrame:
+    """Drain the stream into an append-only table of closed windows.
+
+    ``columns`` go to ``windowed_totals``.  A later run on the same checkpoint goes on
+    from the open windows that this one leaves.
+    """
+    append_stream(windowed_totals(events, **columns), table_path, checkpoint)
     return spark.read.parquet(table_path)
 
 
-def open_window_rows(spark: SparkSession, checkpoint: str) -> int:
-    """Rows held in windows that were still open when the stream stopped,
-    read from the aggregation's state store."""
-    state = spark.read.format("statestore").load(checkpoint)
-    fields = state.select("value.*").columns
-    count_col = [c for c in fields if c.startswith("count")]
-    if not count_col:
-        raise RuntimeError(f"no row count in the window state: {fields}")
-    row = state.agg(F.sum(F.col(f"value.{count_col[0]}"))).first()
-    return int(row[0] or 0)
+def count_late_rows(spark: SparkSession, events: DataFrame, counts_path: str, checkpoint: str,
+                    time_col: str = "event_time", arrival_col: str = "arrived_at") -> DataFrame:
+    """One row: rows read, rows late, and rows that count, over all runs of the stream."""
+    judged = events.withColumn("late", is_late(time_col, arrival_col))
+    counts = per_batch_counts(spark, judged, ["late"], counts_path, checkpoint)
+    late = F.coalesce(F.sum(F.when(F.col("late"), F.col("row_count"))), F.lit(0))
+    read = F.coalesce(F.sum("row_count"), F.lit(0))
+    return counts.agg(read.alias("rows_read"), late.alias("rows_late"), (read - late).alias("rows_counted"))
