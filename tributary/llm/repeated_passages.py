@@ -31,6 +31,8 @@ from tributary.llm.suffix_array import permuted_common_prefixes, suffix_array
 ANCHOR = 16
 BLOCK_BYTES = 1 << 20
 SLICE = 1 << 15
+#: Places of an anchor in its window that are tried together.
+STEP = 9
 #: Stands for a missing doc_id: larger than any other.
 NO_ID = np.iinfo(np.int64).max
 #: A byte that UTF-8 text never has.
@@ -153,16 +155,18 @@ def _ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def _may_share(text: np.ndarray, sizes: np.ndarray, marks: np.ndarray, length: int) -> np.ndarray:
     """Which of these different stretches may have a window in common with another one.
 
-    A window that two stretches share holds their anchor and, on one side of it at least,
-    half of the other bytes.  So the stretches also share the anchor with that half.
+    A window that two stretches share has their anchor and, for one of the steps below, at
+    least ``before`` bytes before and ``after`` bytes behind it.  So they share these too.
     """
-    half = -(-(length - ANCHOR) // 2)
+    others = length - ANCHOR
     ends = np.cumsum(sizes)
     hashes = _piece_hashes(text)
     at = np.flatnonzero((hashes >> np.uint64(32)).astype(np.uint32) == np.repeat(marks.astype(np.uint32), sizes)[:len(hashes)])
     owner = np.searchsorted(ends, at, "right")
     out = np.zeros(len(sizes), bool)
-    for low, high in ((at - half, at + ANCHOR), (at, at + ANCHOR + half)):
+    for before in range(0, others + 1, STEP):
+        after = max(0, others - before - STEP + 1)
+        low, high = at - before, at + ANCHOR + after
         inside = (low >= (ends - sizes)[owner]) & (high <= ends[owner])
         _, same, count = np.unique(xxh64(text, low[inside], high[inside]), return_inverse=True, return_counts=True)
         out[owner[inside][count[same] > 1]] = True
