@@ -48,34 +48,18 @@ class SubwordClassifier:
     bias: np.ndarray
     sharpness: float = 1.0
 
-    def logits(self, column: pa.Array, stretch: int = 0) -> np.ndarray:
-        """Logits of each text, or with ``stretch`` of its highest-scoring run of words.
-
-        Runs hold ``stretch`` words, or the whole text if it is shorter, and overlap by half; their rank is that of
-        the last class over the first.
-        """
+    def logits(self, column: pa.Array) -> np.ndarray:
         out = np.tile(self.bias, (len(column), 1)).astype(np.float32)
         for row, stop, data, bounds in text_blocks(column, end="\n"):
             words = words_of(data, bounds, _SPLIT)
             buckets, grams = _grams(words, self.bits)
             each = run_sums(self.scores[buckets], grams) / np.maximum(grams, 1)[:, None]
             count = np.diff(words.first)
-            if not stretch:
-                out[row:stop] += run_sums(each, count) / np.maximum(count, 1)[:, None]
-                continue
-            total = np.concatenate([np.zeros((1, each.shape[1])), np.cumsum(each, 0, dtype=np.float64)])
-            runs = np.maximum(-(-(count - stretch) // (stretch // 2)), 0) + 1
-            text = np.repeat(np.arange(len(count)), runs)
-            turn = np.arange(len(text)) - np.repeat(np.cumsum(runs) - runs, runs)
-            high = np.minimum(words.first[text] + turn * (stretch // 2) + stretch, words.first[text + 1])
-            low = np.maximum(high - stretch, words.first[text])
-            means = (total[high] - total[low]) / np.maximum(high - low, 1)[:, None]
-            order = np.lexsort((means[:, -1] - means[:, 0], text))
-            out[row:stop] += means[order[np.cumsum(runs) - 1]]
+            out[row:stop] += run_sums(each, count) / np.maximum(count, 1)[:, None]
         return out * self.sharpness
 
-    def probabilities(self, column: pa.Array, stretch: int = 0) -> np.ndarray:
-        return softmax(self.logits(column, stretch))
+    def probabilities(self, column: pa.Array) -> np.ndarray:
+        return softmax(self.logits(column))
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
