@@ -33,20 +33,20 @@ def text_blocks(column: pa.Array, end: str = "", max_bytes: int = BLOCK_BYTES
     run is ``bytes[bounds[i]:bounds[i + 1]]``; ``end`` is added to each.  Null counts
     as empty.
     """
-    column = pc.fill_null(column.cast(pa.large_string()), "")
-    if end:
-        nothing = pa.scalar("", pa.large_string())
-        column = pc.binary_join_element_wise(column, nothing, pa.scalar(end, pa.large_string()))
-    if not len(column):
-        return
-    _, offsets, data = column.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
-    data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
+    column = column.cast(pa.large_string())
+    nothing, end = pa.scalar("", pa.large_string()), pa.scalar(end, pa.large_string())
+    sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False) + len(end.as_py().encode())
+    ends = np.cumsum(sizes, dtype=np.int64)
     first = 0
     while first < len(column):
-        stop = int(np.searchsorted(offsets, offsets[first] + max_bytes, "right")) - 1
-        stop = min(max(stop, first + 1), len(column))
-        yield first, stop, data[offsets[first]:offsets[stop]], offsets[first:stop + 1] - offsets[first]
+        stop = int(np.searchsorted(ends, ends[first] - sizes[first] + max_bytes, "right"))
+        stop = max(stop, first + 1)
+        # Only this run is copied, not the whole column.
+        run = pc.binary_join_element_wise(pc.fill_null(column[first:stop], ""), nothing, end)
+        _, offsets, data = run.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[run.offset:run.offset + len(run) + 1]
+        data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
+        yield first, stop, data[bounds[0]:bounds[-1]], bounds - bounds[0]
         first = stop
 
 

@@ -18,6 +18,8 @@ from tributary.llm.columnar import Words, byte_table, run_sums, text_blocks, wor
 #: All ASCII but letters.
 _SPLIT = byte_table(bytes(b for b in range(128) if not chr(b).isalpha()))
 GRAMS = (3, 5, 7)
+#: Bytes of text whose n-grams are in memory together; each byte starts up to three.
+SLICE_BYTES = 1 << 18
 
 
 def _grams(words: Words, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -48,14 +50,24 @@ class SubwordClassifier:
     bias: np.ndarray
     sharpness: float = 1.0
 
+    def _word_scores(self, words: Words) -> np.ndarray:
+        """The mean score of each word's n-grams, a slice of the words at a time."""
+        out = np.zeros((len(words.starts), len(self.classes)), np.float32)
+        cuts = np.searchsorted(words.starts, np.arange(0, len(words.joined), SLICE_BYTES))
+        cuts = np.unique(np.append(cuts, len(words.starts)))
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            low, high = words.starts[a], words.ends[b - 1] + 1
+            some = Words(words.joined[low:high], words.starts[a:b] - low, words.ends[a:b] - low, words.first)
+            buckets, grams = _grams(some, self.bits)
+            out[a:b] = run_sums(self.scores[buckets], grams) / np.maximum(grams, 1)[:, None]
+        return out
+
     def logits(self, column: pa.Array) -> np.ndarray:
         out = np.tile(self.bias, (len(column), 1)).astype(np.float32)
         for row, stop, data, bounds in text_blocks(column, end="\n"):
             words = words_of(data, bounds, _SPLIT)
-            buckets, grams = _grams(words, self.bits)
-            each = run_sums(self.scores[buckets], grams) / np.maximum(grams, 1)[:, None]
             count = np.diff(words.first)
-            out[row:stop] += run_sums(each, count) / np.maximum(count, 1)[:, None]
+            out[row:stop] += run_sums(self._word_scores(words), count) / np.maximum(count, 1)[:, None]
         return out * self.sharpness
 
     def probabilities(self, column: pa.Array) -> np.ndarray:
@@ -70,7 +82,7 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 def _bags(texts: pa.Array, bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Each text as n-gram buckets and weights whose product with the table is its vector."""
     out = []
-    for row, stop, data, bounds in text_blocks(texts, end="\n"):
+    for row, stop, data, bounds in text_blocks(texts, end="\n", max_bytes=SLICE_BYTES):
         words = words_of(data, bounds, _SPLIT)
         buckets, grams = _grams(words, bits)
         weights = np.repeat(1 / np.maximum(grams, 1), grams)
