@@ -100,6 +100,18 @@ def test_boilerplate_goes_and_the_rest_stays(spark):
     assert remove_boilerplate(documents(spark, rows)).count() == len(rows)
 
 
+def test_short_pages_are_cleaned_and_copies_stay(spark):
+    # Made up: short pages below a long notice, and a page that sites copy whole or with one line altered.
+    notice, body = "this long notice stands on every page of every site", "the body of a page that many sites copy, line"
+    rows = [(i, f"own {i}\n{notice}") for i in range(12)]
+    rows += [(100 + i, f"{body} 1\n{body} 2") for i in range(12)]
+    rows += [(200 + i, f"{body} 1\naltered {i}\n{notice}") for i in range(12)]
+    got = {r["doc_id"]: (r["text"], r["n_removed"]) for r in remove_boilerplate(documents(spark, rows)).collect()}
+    assert [got[i] for i in range(12)] == [(f"own {i}", 1) for i in range(12)]
+    assert [got[100 + i] for i in range(12)] == [(f"{body} 1\n{body} 2", 0)] * 12
+    assert [got[200 + i] for i in range(12)] == [(f"{body} 1\naltered {i}", 1) for i in range(12)]
+
+
 def test_packing_gives_every_token_once(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = [*enumerate([*sentences(3, 50), "Don't été ÉTÉ İ ½ x\x1cy　z <|endoftext|>", "word " * 900]), *ODD]

@@ -37,29 +37,54 @@ def widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = 10)
     return sure.union(counted.filter(F.col("sites") >= min_sites).drop("sites"))
 
 
+def _lines_to_cut(docs: DataFrame, wide: DataFrame, site: str, min_sites: int, most_removed: float) -> DataFrame:
+    """(text_key, text_key2, _cuts): the places of the lines to cut from each text that has any."""
+    # What holds for a whole text is found before its lines are dealt out, not again for each.
+    pages = docs.select(
+        *_key("text"), F.col(site).cast("string").alias("site"), F.length("text").alias("chars"),
+        F.size(F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")).alias("filled"),
+        F.split("text", "\n").alias("lines"),
+    )
+    lines = pages.select("text_key", "text_key2", "site", "chars", "filled", F.posexplode("lines").alias("at", "line"))
+    lines = lines.select("*", (F.length("line") + 1).alias("size"), *_key("line")).drop("line")
+    # The lines to cut depend on the text alone, so equal texts share one entry.
+    texts = lines.join(wide, ["line_key", "line_key2"]).groupBy("text_key", "text_key2").agg(
+        F.collect_set(F.struct("at", "size", "line_key", "line_key2")).alias("found"),
+        F.first("chars").alias("chars"), (F.first("filled") > F.size("found")).alias("own"),
+        (F.min("site") < F.max("site")).alias("copied"),
+    )
+    left = F.col("chars") - F.aggregate("found", F.lit(0), lambda total, line: total + line["size"])
+    texts = saved(texts.withColumn("mostly_own", left >= (1 - most_removed) * F.col("chars")), "shared_lines")
+    each = texts.select("*", F.explode("found").alias("line")).select("*", "line.*")
+    copied = saved(each.groupBy("line_key", "line_key2").agg(
+        F.max(F.expr("copied and not own and not mostly_own")).alias("copied"),
+        F.count_if("mostly_own").alias("others"),
+    ).filter(F.col("copied") & (F.col("others") < min_sites)).select("line_key", "line_key2"), "copied_lines")
+    short = each.filter("own and not mostly_own").join(copied, ["line_key", "line_key2"], "left_anti")
+    return texts.filter("mostly_own").select("text_key", "text_key2", F.col("found.at").alias("_cuts")).union(
+        short.groupBy("text_key", "text_key2").agg(F.collect_list("at").alias("_cuts")))
+
+
 def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 10,
                        most_removed: float = 0.5) -> DataFrame:
     """``docs`` without widespread lines in ``text``, and with n_lines and n_removed.
 
-    A document that would lose more than ``most_removed`` of its characters is itself a
-    copy that many sites carry, not a page with boilerplate, and stays as it is.  Null
-    texts stay null with no lines.  Blank lines are never boilerplate; rows without a site
-    count for no site but are cleaned too.  Rows and other columns are kept.
+    A document made of widespread lines alone is a copy that many sites carry, not a page
+    with boilerplate, and stays as it is.  So that altered copies keep their body too, a
+    document that would lose more than ``most_removed`` of its characters keeps the lines
+    of such copies, unless ``min_sites`` texts that are mostly their own have the line as
+    well.  Null texts stay null with no lines.  Blank lines are never boilerplate; rows
+    without a site count for no site but are cleaned too.  Rows and other columns are kept.
     """
     wide = saved(widespread_lines(docs, site, min_sites), "boilerplate")
-    lines = docs.select(*_key("text"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    lines = lines.select("text_key", "text_key2", "at", *_key("line"))
-    # The lines to cut depend on the text alone, so equal texts share one entry.
-    cuts = lines.join(wide, ["line_key", "line_key2"]).groupBy("text_key", "text_key2").agg(
-        F.collect_set("at").alias("_cuts")
-    )
+    cuts = _lines_to_cut(docs, wide, site, min_sites, most_removed)
     columns = [docs[c] for c in docs.columns if c not in ("n_lines", "n_removed")]
     found = docs.join(cuts, (F.xxhash64(docs["text"]) == cuts["text_key"]) & (F.hash(docs["text"]) == cuts["text_key2"]), "left")
-    kept = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda line, at: ~F.array_contains("_cuts", at)), "\n")
-    found = found.select(*columns, "_cuts", F.when(F.col("_cuts").isNotNull(), kept).alias("_kept"))
-    cut = F.col("_kept").isNotNull() & (F.length("_kept") >= (1 - most_removed) * F.length("text"))
+    found = found.select(*columns, "_cuts")
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("_cuts", at)), "\n")
+    cut = F.col("_cuts").isNotNull()
     return found.withColumns({
         "n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n"))).cast("long"),
         "n_removed": F.when(cut, F.size("_cuts")).otherwise(0).cast("long"),
-        "text": F.when(cut, F.col("_kept")).otherwise(F.col("text")),
-    }).drop("_cuts", "_kept")
+        "text": F.when(cut, kept).otherwise(F.col("text")),
+    }).drop("_cuts")
