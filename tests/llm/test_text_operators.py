@@ -47,7 +47,8 @@ def test_masks_leave_out_any_two_bits():
 
 def test_near_duplicates_equal_brute_force(spark):
     texts = sentences(1, 60)
-    rows = [*enumerate(texts + [t + " zz" for t in texts] + texts[:9]), *ODD]
+    # Made up: a text with NUL characters, which belong to its words.
+    rows = [*enumerate(texts + [t + " zz" for t in texts] + texts[:9]), (800, "some\0words hold\0 a \0 NUL"), *ODD]
     docs = documents(spark, rows)
     marks = [fingerprint(t) for _, t in rows]
     group = list(range(len(rows)))

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 2 << 20
+_BREAK = 255
 
 _P1, _P2, _P3, _P4, _P5 = (
     np.uint64(p)
@@ -51,10 +52,10 @@ def text_blocks(column: pa.Array, end: str = "", max_bytes: int = BLOCK_BYTES
 
 
 def byte_table(separators: bytes) -> bytes:
-    """A translation table: A-Z to lower case, ``separators`` to zero."""
+    """A translation table: A-Z to lower case, ``separators`` to a byte that UTF-8 never has."""
     table = bytearray(bytes(range(256)).lower())
     for b in separators:
-        table[b] = 0
+        table[b] = _BREAK
     return bytes(table)
 
 
@@ -70,12 +71,12 @@ class Words(NamedTuple):
 def words_of(data: np.ndarray, bounds: np.ndarray, table: bytes) -> Words:
     """Split a run of texts, each ending in a separator, into words."""
     mapped = np.frombuffer(data.tobytes().translate(table), np.uint8)
-    inside = mapped != 0
+    inside = mapped != _BREAK
     before = np.empty_like(inside)
     before[:1] = False
     before[1:] = inside[:-1]
     joined = mapped[inside | before]
-    ends = np.flatnonzero(joined == 0)
+    ends = np.flatnonzero(joined == _BREAK)
     joined[ends] = 32
     starts = np.empty_like(ends)
     starts[:1] = 0
