@@ -1,8 +1,8 @@
 """Suffix arrays of byte strings by induced sorting, in numpy.
 
 A suffix is smaller (S) or larger (L) than the next one.  Only the leftmost S suffixes of
-each run need sorting: their substrings are named in order and the names sorted recursively,
-pair by pair.  All other suffixes follow in two linear sweeps over the byte buckets.  A
+each run need sorting: their substrings are named in order and the names sorted by prefix
+doubling, as far as the order is needed.  All other suffixes follow in two linear sweeps over the byte buckets.  A
 sweep takes each bucket's suffixes together; those that it induces into the same bucket form
 the next step, so the number of numpy calls depends on the alphabet, not on the length.
 """
