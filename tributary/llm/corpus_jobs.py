@@ -7,13 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.llm.alignment import align_tokens, score_links
 from tributary.llm.decontaminate import contamination, find_passages
 from tributary.llm.line_dedup import remove_boilerplate
+from tributary.llm.mixing import mix_sources, word_count
 from tributary.llm.packing import pack
 from tributary.llm.quality import score_quality, train_quality
+from tributary.llm.ranked_search import search_ranked
 from tributary.llm.repeated_passages import remove_repeated_passages
 from tributary.llm.sampling import id_remainder
 from tributary.llm.simhash import near_duplicates
+from tributary.llm.storage import saved
 from tributary.llm.text_labels import detect_language, score_toxicity, train_language, train_toxicity
 from tributary.llm.topk_search import top_k
 
@@ -27,9 +31,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
-    """The word-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary in the folder that TOKENIZER_DIR names: by default the word-level BPE."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def boilerplate_free_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,3 +94,24 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     """How much of each document earlier documents already have, and what is left of it."""
     cleaned = remove_repeated_passages(_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies match in each document, and how usual those matches are."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    aligned = align_tokens(_table(spark, folder, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = saved(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned")
+    return score_links(aligned).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def documents_like_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, to judge leaks that are no exact copies."""
+    return search_ranked(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a training mix with set weights per source."""
+    docs = _table(spark, folder, "documents").select("doc_id", "source", word_count().alias("size"))
+    return mix_sources(saved(docs, "sizes")).select("doc_id", "size", "source_size", "target", "taken")

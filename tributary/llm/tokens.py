@@ -28,7 +28,7 @@ class _Spelled(dict):
         return spelled
 
 
-class _Places(dict):
+class Places(dict):
     """Numbers strings in the order in which they first appear."""
 
     def __init__(self) -> None:
@@ -44,7 +44,7 @@ class _Places(dict):
         return np.fromiter(map(self.__getitem__, keys), np.int64, len(keys))
 
 
-class _Pool:
+class Pool:
     """Id lists by place, end to end."""
 
     def __init__(self) -> None:
@@ -92,8 +92,8 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.words, self.word_ids = _Places(), _Pool()
-        self.parts, self.part_ids = _Places(), _Pool()
+        self.words, self.word_ids = Places(), Pool()
+        self.parts, self.part_ids = Places(), Pool()
         self.parts.number(["\n"])
         self.part_ids.add(np.zeros(0), np.zeros(1, np.int64))
         self.parts.fresh.clear()
