@@ -7,6 +7,9 @@ input, so a run that loses executors repeats only their tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,23 @@ from tributary.llm.simhash import keep_one_of_each
 from tributary.llm.storage import saved
 from tributary.llm.text_labels import score_toxicity, train_toxicity
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+#: Columns that stages read or change; others only pass through.
+USED = ("doc_id", "text", "source", "n_chars")
+
+
+def keeping_columns(stage: Stage) -> Stage:
+    """``stage`` with the columns it does not use out of its way, so that no name clashes."""
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        names = [c if c in USED else f"_passed_{k}" for k, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), folder).select(*names).toDF(*docs.columns)
+
+    return run
+
 
+@keeping_columns
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity classifier accepts, learnt from the folder's labels."""
     model = train_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
@@ -26,6 +45,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return scored.filter(F.col("score") < corpus_jobs.TOXIC_SCORE).drop("score")
 
 
+@keeping_columns
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that many sources share; their length follows."""
     cleaned = remove_boilerplate(docs)
@@ -34,11 +54,13 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     ).select(*docs.columns)
 
 
+@keeping_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate group."""
     return keep_one_of_each(docs)
 
 
+@keeping_columns
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that do not repeat the folder's benchmark items."""
     found = find_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
