@@ -64,6 +64,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert kept.columns == docs.columns and kept.count() == len(set(group))
 
 
+def test_rows_without_id_or_with_one_id_are_judged_by_text(spark):
+    a, b, c, d = sentences(9, 400)[:300:75]
+    # Made up: near copies of the first text, and unique texts, without ids or under a shared one.
+    rows = [(1, a), (None, a + "  "), (None, b), (None, c), (7, d), (7, a.upper()), (8, None), (None, None)]
+    rows += [(9, c + " and words of its own " * 9)] * 3
+    kept = keep_one_of_each(documents(spark, rows).select("doc_id", "text", F.lit(1).alias("simhash"))).select("doc_id", "text")
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted({(1, a), (None, b), (None, c), (7, d), (8, None), rows[-1]}, key=repr)
+
+
 def words_of(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
 
@@ -113,6 +122,64 @@ def test_short_pages_are_cleaned_and_copies_stay(spark):
     assert [got[200 + i] for i in range(12)] == [(f"{body} 1\naltered {i}", 1) for i in range(12)]
 
 
+def test_one_copy_of_a_signed_article_stays(spark):
+    # Made up: an article on 12 sites, each with a line of its own, and pages below a notice of one line.
+    article, notice = "the first line of the article\nand its second line", "this notice stands on every page of the site"
+    rows = [(i, f"posted by {i}\n{article}") for i in range(12)] + [(100 + i, f"own {i}\n{notice}") for i in range(12)]
+    got = {r["doc_id"]: r["text"] for r in remove_boilerplate(documents(spark, rows)).collect()}
+    whole = [i for i in range(12) if got[i] == f"posted by {i}\n{article}"]
+    assert len(whole) == 1
+    assert all(got[i] == f"posted by {i}" for i in range(12) if i not in whole)
+    assert all(got[100 + i] == f"own {i}" for i in range(12))
+
+
+def cut_lines(rows, min_sites=10):
+    """For each text, the places of the lines to cut, and those it loses unless it is the one that keeps them."""
+    sites, places, texts = {}, {}, {}
+    for k, (_, text) in enumerate(rows):
+        texts.setdefault(text, set()).add(f"s{k % 12}")
+        for line in (text or "").split("\n"):
+            sites.setdefault(line, set()).add(f"s{k % 12}")
+    for text in texts:
+        lines = (text or "").split("\n")
+        found = [i for i, line in enumerate(lines) if line.strip(" ") and len(sites[line]) >= min_sites]
+        left = len(text or "") - sum(len(lines[i]) + 1 for i in found)
+        places[text] = lines, found, left >= 0.5 * len(text or ""), sum(bool(x.strip(" ")) for x in lines) > len(found)
+    mostly = [lines[i] for lines, found, much, _ in places.values() if much for i in found]
+    copied = {lines[i] for t, (lines, found, much, own) in places.items() if len(texts[t]) > 1 and not own and not much for i in found}
+    copied = {line for line in copied if mostly.count(line) < min_sites}
+    sure, unless = {}, {}
+    for text, (lines, found, much, own) in places.items():
+        cuts = found if much else [i for i in found if lines[i] not in copied] if own else []
+        body = not much and any(i + 1 in cuts for i in cuts)
+        (unless if body else sure)[text] = cuts
+    return sure, unless
+
+
+def test_boilerplate_equals_brute_force(spark):
+    rng = random.Random(11)
+    shared = [f"shared line {k} " + "x" * rng.randint(0, 60) for k in range(9)]
+    rows = []
+    for i in range(500):
+        own = [f"own {i} {k} " + "y" * rng.randint(0, 80) for k in range(rng.choice([0, 1, 1, 2, 5]))]
+        at = rng.randrange(6)
+        lines = own + rng.choice([shared[at:at + 3], rng.sample(shared, rng.randint(0, 3)), [""]])
+        rows.append((i, "\n".join(lines)))
+    sure, unless = cut_lines(rows)
+    after = {r["doc_id"]: r["text"] for r in remove_boilerplate(documents(spark, rows)).collect()}
+    groups = {}
+    for i, text in rows:
+        lines = text.split("\n")
+        cuts = sure.get(text, unless.get(text))
+        cleaned = "\n".join(line for k, line in enumerate(lines) if k not in cuts)
+        if text in sure:
+            assert after[i] == cleaned
+        else:
+            assert after[i] in (text, cleaned)
+            groups.setdefault(tuple(lines[k] for k in cuts), set()).update({text} if after[i] == text else set())
+    assert groups and all(len(kept) == 1 for kept in groups.values())
+
+
 def test_packing_gives_every_token_once(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = [*enumerate([*sentences(3, 50), "Don't été ÉTÉ İ ½ x\x1cy　z <|endoftext|>", "word " * 900]), *ODD]

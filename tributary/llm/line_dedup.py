@@ -61,8 +61,13 @@ def _lines_to_cut(docs: DataFrame, wide: DataFrame, site: str, min_sites: int, m
         F.count_if("mostly_own").alias("others"),
     ).filter(F.col("copied") & (F.col("others") < min_sites)).select("line_key", "line_key2"), "copied_lines")
     short = each.filter("own and not mostly_own").join(copied, ["line_key", "line_key2"], "left_anti")
+    short = saved(short.groupBy("text_key", "text_key2").agg(
+        F.sort_array(F.collect_list(F.struct("at", "line_key", "line_key2"))).alias("cut")), "short_pages")
+    bodies = short.filter(F.exists("cut", lambda line: F.array_contains("cut.at", line["at"] + 1)))
+    first = bodies.groupBy("cut.line_key", "cut.line_key2").agg(F.min(F.struct("text_key", "text_key2")).alias("page"))
+    short = short.join(first.select("page.*"), ["text_key", "text_key2"], "left_anti")
     return texts.filter("mostly_own").select("text_key", "text_key2", F.col("found.at").alias("_cuts")).union(
-        short.groupBy("text_key", "text_key2").agg(F.collect_list("at").alias("_cuts")))
+        short.select("text_key", "text_key2", F.col("cut.at").alias("_cuts")))
 
 
 def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 10,
@@ -73,7 +78,9 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 1
     with boilerplate, and stays as it is.  So that altered copies keep their body too, a
     document that would lose more than ``most_removed`` of its characters keeps the lines
     of such copies, unless ``min_sites`` texts that are mostly their own have the line as
-    well.  Null texts stay null with no lines.  Blank lines are never boilerplate; rows
+    well.  Where such a document still loses lines that follow each other, they may be the
+    body of an article that every site signs in its own way; of the texts that would lose
+    the same lines, one keeps them.  Null texts stay null with no lines.  Blank lines are never boilerplate; rows
     without a site count for no site but are cleaned too.  Rows and other columns are kept.
     """
     wide = saved(widespread_lines(docs, site, min_sites), "boilerplate")

@@ -136,17 +136,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: that of the smallest doc_id.
+    """``docs`` with one row of each near-duplicate group: that of the smallest doc_id.
 
-    Rows that repeat a doc_id are cut to one of them.  Rows without doc_id stay if no row
-    of their group has one.
+    Rows are told apart by doc_id and text, so different texts under one doc_id, or without
+    any, are judged one by one.  Of rows alike in both, one stays.  Rows without doc_id
+    stay only if no row of their group has one.
     """
-    groups = near_duplicates(docs, shingle, radius).groupBy("doc_id").agg(
-        F.count("*").alias("_rows"), F.min("component_id").alias("component_id")
-    )
-    kept = saved(groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-                 .select(F.col("doc_id").alias("_kept_id"), "_rows"), "kept")
-    found = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]))
-    once = found.filter("_rows = 1 or _kept_id is null").select(*[docs[c] for c in docs.columns])
-    repeated = found.filter("_rows > 1 and _kept_id is not null").select(*[docs[c] for c in docs.columns])
-    return once.union(repeated.dropDuplicates(["doc_id"]))
+    text = F.xxhash64("text"), F.hash("text")
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", text[0].alias("key"), text[1].alias("key2"))
+    groups = near_duplicates(docs.select(row.alias("doc_id"), "text"), shingle, radius)
+    kept = groups.filter(F.col("doc_id") == F.col("component_id")).groupBy(F.col("doc_id").alias("_kept")).agg(F.count("*").alias("_rows"))
+    kept = saved(kept, "kept")
+    found = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept.doc_id"]) & (text[0] == kept["_kept.key"]) & (text[1] == kept["_kept.key2"]))
+    once = found.filter("_rows = 1").select(*[docs[c] for c in docs.columns])
+    repeated = found.filter("_rows > 1").dropDuplicates(["_kept"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return once.union(repeated)
