@@ -10,9 +10,11 @@ tells how well two ids match.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -28,14 +30,14 @@ from tributary.llm.storage import saved
 from tributary.llm.tokens import Places, Pool
 
 #: Ids that a process keeps of stretches it has met; beyond it they are forgotten.
-MOST_IDS_KEPT = 8_000_000
+MOST_IDS_KEPT = 3_000_000
 #: Linked id pairs whose counts are sent to all tasks at once.
 PAIRS_PER_PASS = 2_000_000
 TEXT_BYTES = 1 << 20
 
 #: White space before which one of the tokenizers may join characters across.
 _ODD_SPACE = re.compile(r"[\r\v\f\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-_JOINED = re.compile(rb"[^ \n\t][ \n\t]")
+_JOINED = re.compile(r"[^ \n\t][ \n\t]")
 _STRETCHES = re.compile(r"[ \n\t]+[^ \n\t]*")
 
 
@@ -63,7 +65,8 @@ class TokenPair:
         ]
         if any(b"\n" in t[:-1] or b"\n" in t[1:] for t in self.bytes_b):
             raise ValueError("the piece vocabulary joins line feeds to other characters")
-        self.by_stretch = not any(_JOINED.search(t) for t in [*self.bytes_a, *self.bytes_b] if b"\r" not in t)
+        entries = [t.decode(errors="ignore") for t in [*self.bytes_a, *self.bytes_b]]
+        self.by_stretch = not any(_JOINED.search(t) for t in entries if not _ODD_SPACE.search(t))
         self.sizes_a, self.sizes_b = (np.array([len(t) for t in side], np.int64) for side in (self.bytes_a, self.bytes_b))
         self._forget()
 
@@ -86,7 +89,7 @@ class TokenPair:
         self.spoilt = np.concatenate([self.spoilt, np.array(spoilt, bool)])
         for pool, found in ((self.ids_a, found_a), (self.ids_b, found_b)):
             counts = np.fromiter(map(len, found), np.int64, len(found))
-            pool.add(np.fromiter((i for ids in found for i in ids), np.uint32, counts.sum()), counts)
+            pool.add(np.fromiter(chain.from_iterable(found), np.uint32, counts.sum()), counts)
 
     def encode(self, texts: list[str]) -> tuple[Side, Side]:
         """Tokens of both sides; a text that either side changes has none."""
@@ -218,6 +221,8 @@ def _names(ids: int) -> pa.Array:
 @lru_cache(maxsize=1)
 def _tools(byte_file: str, piece_file: str) -> tuple[TokenPair, pa.Array]:
     """The tokenizers of two files, kept with their stretches for later tasks of this process."""
+    # Spark gives each task one core.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     pair = TokenPair(byte_file, piece_file)
     return pair, _names(max(len(pair.bytes_a), len(pair.bytes_b)))
 
