@@ -92,6 +92,23 @@ def with_previous(history: DataFrame, keys: Sequence[str], values: Sequence[str]
     return history.withColumn("_prev", F.lag(packed).over(w))
 
 
+def recent_with_previous(history: DataFrame, keys: Sequence[str], values: Sequence[str], after: int, until: int | None = None) -> DataFrame:
+    """``with_previous`` for the versions in (``after``, ``until``] only.
+
+    Of the older history, only the keys that changed since are looked at, and each brings
+    its latest row alone; so the sort covers the new versions, not all of them.
+    """
+    columns = [*keys, VERSION, COMMIT_TS, DELETED, *values]
+    recent = history.filter(F.col(VERSION) > after)
+    if until is not None:
+        recent = recent.filter(F.col(VERSION) <= until)
+    recent = recent.select(*columns)
+    older = history.filter(F.col(VERSION) <= after).join(recent.select(*keys).distinct(), list(keys), "left_semi")
+    packed = F.struct(*[F.col(c) for c in columns if c not in keys])
+    start = older.groupBy(*keys).agg(F.max(packed).alias("_row")).select(*keys, "_row.*")
+    return with_previous(start.unionByName(recent), keys, values).filter(F.col(VERSION) > after)
+
+
 def summary(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per version: commit time, operation, user and row-change counts."""
     prev = with_previous(history, keys, [])
@@ -137,9 +154,7 @@ def changes(history: DataFrame, keys: Sequence[str], values: Sequence[str], v1:
     """Row-level changes in versions (v1, v2]: insert, delete, update pre/post images."""
     if not v1 < v2:
         raise HistoryError("the change feed needs v1 < v2")
-    prev = with_previous(history, keys, values).filter(
-        (F.col(VERSION) > F.lit(v1)) & (F.col(VERSION) <= F.lit(v2))
-    )
+    prev = recent_with_previous(history, keys, values, v1, v2)
     prev_live = F.coalesce(~F.col(f"_prev.{DELETED}"), F.lit(False))
     own = F.struct(*[F.col(v).alias(v) for v in values])
     before = F.struct(*[F.col(f"_prev.{v}").alias(v) for v in values])

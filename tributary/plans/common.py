@@ -11,17 +11,20 @@ from tributary.sources import tables
 
 
 class Run:
-    """One job run: a fresh folder and catalog schema for everything it writes.
+    """One job run: a fresh folder for everything it writes, and a catalog schema.
 
     Each run writes into new folders, so a rerun never reads a half-written
-    table of an earlier attempt and never overwrites its own input.
+    table of an earlier attempt and never overwrites its own input.  With a lasting
+    ``schema``, the tables it publishes take the place of the last run's.
     """
 
-    def __init__(self, spark: SparkSession, name: str):
+    def __init__(self, spark: SparkSession, name: str, schema: str | None = None):
         self.spark = configure(spark)
         self.name = name
         self.root = fresh_dir(spark, name)
-        self.schema = run_schema(spark)
+        if schema:
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+        self.schema = schema or run_schema(spark)
 
     def path(self, part: str) -> str:
         return f"{self.root}/{part}"

@@ -45,15 +45,16 @@ def silver_rows(orders: DataFrame, rules=quality.ORDER_RULES) -> tuple[DataFrame
     return kept.drop("status"), counts
 
 
-def gold_customer_revenue(spark: SparkSession, root: str) -> DataFrame:
+def gold_customer_revenue(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
     """Rebuild the tiered per-customer, per-region revenue summary from silver.
 
     One pass over the orders both counts rule failures (an ``Observation`` on
     the completed rows, before any drop) and writes the new gold folder, which is
     then published as the gold table, tagged ``quality=gold``.  Orders without an
-    id add to the revenue but not to the number of orders.
+    id add to the revenue but not to the number of orders.  With a lasting ``schema`` each
+    run replaces its gold table.
     """
-    run = Run(spark, "gold")
+    run = Run(spark, "gold", schema)
     rules = quality.ORDER_RULES
     observed = Observation("order rules")
     completed = completed_orders(read(spark, root, "order_feed"))
@@ -119,20 +120,23 @@ def expect_drop(spark: SparkSession, root: str) -> DataFrame:
     return kept_orders(spark, root)[0]
 
 
-def expect_fail(spark: SparkSession, root: str) -> DataFrame:
+def expect_fail(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
     """One row for the order-id rule: failures and whether the run aborts.
 
-    When it aborts the row is logged and ``ExpectationFailed`` is raised, so
-    nothing downstream is written.
+    The row is published as table ``order_id_check`` of ``schema`` (by default a new one).
+    When the run aborts, ``ExpectationFailed`` is raised after that, so nothing else is
+    written.
     """
+    run = Run(spark, "order-id-check", schema)
     rule = quality.rule_named(quality.ORDER_RULES, "order_id must not be null")
     rows = completed_orders(read(spark, root, "order_feed"))
     failed = quality.count_failures(rows, [rule])[rule.name]
     report = spark.createDataFrame(
         [(rule.name, failed, failed > 0)], "rule string, failed bigint, aborted boolean"
     )
+    report = run.publish(report, "order_id_check", "Orders without an id, and whether they stopped the last run.")
     if failed > 0:
-        log.error("rule %r failed on %d rows; aborting", rule.name, failed)
+        log.error("rule %r failed on %d rows; aborting; see %s", rule.name, failed, run.table("order_id_check"))
         raise quality.ExpectationFailed(rule.name, failed)
     return report
 

@@ -175,6 +175,18 @@ def create_if_absent(spark: SparkSession, name: str, schema: T.StructType, path:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet LOCATION {_quote(path)}")
 
 
+def create_partitioned(spark: SparkSession, name: str, schema: T.StructType, partition: str, path: str,
+                       comment: str | None = None, properties: Mapping[str, str] | None = None) -> None:
+    """Create an empty typed table with a string partition column after ``schema``'s columns."""
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    ddl = f"CREATE TABLE {name} ({cols}, `{partition}` string) USING parquet PARTITIONED BY (`{partition}`) LOCATION {_quote(path)}"
+    if comment:
+        ddl += f" COMMENT {_quote(comment)}"
+    if properties:
+        ddl += " TBLPROPERTIES (" + ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in properties.items()) + ")"
+    spark.sql(ddl)
+
+
 def list_schemas(spark: SparkSession) -> list[str]:
     """Names of the schemas in the session catalog."""
     return [d.name for d in spark.catalog.listDatabases()]

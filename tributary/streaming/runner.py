@@ -42,6 +42,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder and its files; only for folders that the caller has written itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """A folder written by a finished Spark job (it holds ``_SUCCESS``)."""
     return exists(spark, f"{path}/_SUCCESS")
