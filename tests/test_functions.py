@@ -80,6 +80,7 @@ def test_only_single_json_objects_decode(spark):
 
     # Made-up messages: a whole one, then text after it, an array, two objects, a wrong type, and none.
     good = '{"customer_id": 5, "name": "N", "city": "Oslo", "op": "u", "ts_ms": 1}'
-    rows = [(good,), (good + "xyz",), (f"[{good}]",), (f"{good},{good}",), (good.replace("5", '"five"'),), ("",), (None,)]
+    rows = [(good,), (good + "xyz",), (f"[{good}]",), (f"{good},{good}",), (good.replace("5", '"five"'),), ("",), (None,),
+            (good + "] trailing words",), (good + "],[",)]
     tagged = tag_messages(spark.createDataFrame(rows, "payload string"))
-    assert [r["decoded"] for r in tagged.collect()] == [True] + [False] * 6
+    assert [r["decoded"] for r in tagged.collect()] == [True] + [False] * 8

@@ -110,3 +110,20 @@ def test_observed_counts_follow_the_rows(spark, con):
     want = con.sql("SELECT COUNT(*) FROM order_feed WHERE status = 'COMPLETED' AND NOT COALESCE(amount > 0, FALSE)"
                    ).fetchall()[0][0]
     assert dropped.get["dropped"] == want
+
+
+def test_a_stopped_run_leaves_its_report(spark, tmp_path):
+    # Made-up orders: one without an id.
+    from tributary.sources import tables
+
+    rows = [(1, None, 1, 5.0, "EMEA", "COMPLETED", "f", None), (None, None, 1, 5.0, "EMEA", "COMPLETED", "f", None)]
+    spark.createDataFrame(rows, tables.ORDER_SCHEMA).write.parquet(tables.table_path(str(tmp_path), "order_feed"))
+    with pytest.raises(quality.ExpectationFailed):
+        orders.expect_fail(spark, str(tmp_path), "order_reports")
+    assert [tuple(r) for r in spark.table("order_reports.order_id_check").collect()] == [("order_id must not be null", 1, True)]
+
+
+def test_gold_is_replaced_in_a_lasting_schema(spark):
+    for _ in range(2):
+        orders.gold_customer_revenue(spark, data_dir("sf0.001"), "lasting_gold")
+    assert [t.name for t in spark.catalog.listTables("lasting_gold")] == ["gold_customer_revenue"]

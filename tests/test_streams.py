@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tributary.operators.history import HistoryError
 from tributary.session import fresh_dir
 from tributary.sources.tables import ACTIVITY_SCHEMA
-from tributary.streaming import append, windows
+from tributary.streaming import append, json_ingest, windows
 from tributary.streaming.runner import Snapshots
 from tributary.streaming.sources import landed_files
 from tributary.streaming.versions import VersionedAppends
@@ -171,3 +171,15 @@ def test_upsert_stream_replay_after_crash_changes_nothing(spark):
     assert skipped == 1
     replay = run(merge)
     assert {r["id"]: r["value"] for r in replay.collect()} == got
+
+
+def test_json_lines_keep_objects_and_mark_the_rest(spark, tmp_path):
+    # Made-up lines: objects, one with a wrong type, and lines that only start or end like one.
+    good = ['{"customer_id": 1, "op": "i", "ts_ms": 5}', '{"customer_id": "x", "name": "N"}', "{}"]
+    bad = ['[{"customer_id": 1}]', '{"customer_id": 1}xyz', '{"customer_id": 1}] more', '{"customer_id": 1', "5", "null"]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.json").write_text("\n".join([*good, "", *bad]) + "\n")
+    rows = json_ingest.ingest_json_lines(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "chk")).collect()
+    assert sorted(r["corrupt_record"] for r in rows if r["corrupt_record"]) == sorted(bad)
+    assert {(r["customer_id"], r["name"], r["op"], r["ts_ms"]) for r in rows if not r["corrupt_record"]} == {
+        (1, None, "i", 5), (None, "N", None, None), (None, None, None, None)}

@@ -99,3 +99,18 @@ def test_partitioned_layout_prunes_by_region(spark, capsys):
     spark.read.parquet(path).filter(F.col("region") == "APAC").explain()
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(region" in plan and "APAC" in plan
+
+
+def test_partitions_keep_empty_and_odd_values_apart(spark, capsys):
+    from tributary.session import fresh_dir
+    from tributary.sources import tables
+
+    # Made up: texts that folder names could confuse.
+    values = ["", "", None, None, None, "1", "01", tables.EMPTY_NAME, tables.EMPTY_NAME + "_", "a=b/c", " "]
+    path = fresh_dir(spark, "partitioned-test") + "/odd"
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, region string")
+    tables.write_partitioned(rows, path, "region", ["id"])
+    back = tables.read_partitioned(spark, path, "region")
+    assert [r["region"] for r in back.orderBy("id").collect()] == values
+    back.filter(F.col("region") == "").explain()
+    assert "PartitionFilters: [" in capsys.readouterr().out and back.filter(F.col("region") == "").count() == 2

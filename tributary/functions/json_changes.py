@@ -24,12 +24,16 @@ OPERATIONS = {"i": "INSERT", "u": "UPDATE", "d": "DELETE"}
 def parsed(payload: str | Column = "payload") -> Column:
     """The payload parsed against the declared fields, NULL when it is not one JSON object.
 
-    It is parsed as the only element of an array, because the parser ignores what follows
-    a complete object.
+    The parser ignores what follows a complete value.  So the payload is parsed as the first
+    element of an array that ends in a mark of its own, the payload's hash: only if that mark
+    is the second element was the whole payload one value.  A field of another type than
+    declared is NULL.
     """
     col = F.col(payload) if isinstance(payload, str) else payload
-    found = F.from_json(F.concat(F.lit("["), col, F.lit("]")), f"array<struct<{CHANGE_JSON_DDL}>>")
-    return F.when(F.size(found) == 1, found[0])
+    mark = F.xxhash64(col)
+    marked = F.concat(F.lit("["), col, F.lit(',{"_mark":'), mark.cast("string"), F.lit("}]"))
+    found = F.from_json(marked, f"array<struct<{CHANGE_JSON_DDL}, _mark: bigint>>")
+    return F.when((F.size(found) == 2) & (F.get(found, F.lit(1))["_mark"] == mark), F.get(found, F.lit(0)))
 
 
 def operation(op: Column) -> Column:

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Declared schemas of the raw inputs; streams need them up front.
@@ -225,6 +226,8 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, sort_cols: l
     """One folder per value of ``partition_col``, rows ordered by ``sort_cols``
     across and within files so each file covers a narrow range of them.
 
+    An empty text gets a folder of its own, apart from null; ``read_partitioned`` gives it back.
+
     Range partitioning on (partition value, sort columns, tiebreak) keeps each
     task's rows contiguous, so a task writes into one or two folders; the
     tiebreak (a unique column) lets the range cuts split even a single hot
@@ -232,4 +235,29 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, sort_cols: l
     """
     by = [partition_col, *sort_cols, *(tiebreak or [])]
     laid_out = df.repartitionByRange(*by).sortWithinPartitions(*by)
-    laid_out.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
+    laid_out.withColumn(partition_col, _folder_name(df, partition_col)).write.mode("errorifexists").partitionBy(
+        partition_col).parquet(path)
+
+
+#: Stands for an empty text in folder names, where Spark would write null.
+EMPTY_NAME = "__EMPTY__"
+
+
+def _folder_name(df: DataFrame, column: str) -> Column:
+    """The value that names a row's folder; values that look like ``EMPTY_NAME`` get a longer one."""
+    value = F.col(column)
+    if not isinstance(df.schema[column].dataType, T.StringType):
+        return value
+    return F.when(value == "", EMPTY_NAME).when(value.rlike(f"^{EMPTY_NAME}_*$"), F.concat(value, F.lit("_"))).otherwise(value)
+
+
+def read_partitioned(spark: SparkSession, path: str, partition_col: str) -> DataFrame:
+    """A table of ``write_partitioned`` by a text column, with every value as it was written.
+
+    A filter on the column still reads only the folders it needs.
+    """
+    files = spark.read.parquet(path).schema
+    schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name == partition_col else f for f in files.fields])
+    name = F.col(partition_col)
+    value = F.when(name == EMPTY_NAME, "").when(name.rlike(f"^{EMPTY_NAME}_+$"), F.expr(f"left(`{partition_col}`, length(`{partition_col}`) - 1)"))
+    return spark.read.schema(schema).parquet(path).withColumn(partition_col, value.otherwise(name))
