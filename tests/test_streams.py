@@ -183,3 +183,26 @@ def test_json_lines_keep_objects_and_mark_the_rest(spark, tmp_path):
     assert sorted(r["corrupt_record"] for r in rows if r["corrupt_record"]) == sorted(bad)
     assert {(r["customer_id"], r["name"], r["op"], r["ts_ms"]) for r in rows if not r["corrupt_record"]} == {
         (1, None, "i", 5), (None, "N", None, None), (None, None, None, None)}
+
+
+def test_copies_are_dropped_within_and_across_batches_and_runs(spark, tmp_path):
+    from tributary.sources.tables import ORDER_SCHEMA
+    from tributary.streaming.dedupe import dedupe_stream
+
+    def order(i, hour, amount=1.0, customer=7):
+        return (i, MIDNIGHT, customer, amount, None, "COMPLETED", f"h{hour}", at(3600 * hour))
+
+    # Made-up orders: copies in one file, in the next batch and in the next run, and rows without id.
+    files = [[order(1, 0), order(1, 0), order(None, 0), order(None, 0)], [order(2, 5), order(1, 5), order(2, 3)],
+             [order(2, 8), order(3, 40, customer=None)], [order(3, 41), order(4, 90)]]
+    out = None
+    for run in (files[:2], files[2:]):
+        for rows in run:
+            n = files.index(rows)
+            spark.createDataFrame(rows, ORDER_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "in" / f"f{n}"))
+            for f in (tmp_path / "in" / f"f{n}").glob("*.parquet"):
+                os.utime(f, (1_700_000_000 + n, 1_700_000_000 + n))
+        stream = landed_files(spark, str(tmp_path / "in"), ORDER_SCHEMA, max_files_per_batch=1)
+        out = dedupe_stream(spark, stream, "order_id", "landed_at", 12, str(tmp_path / "out"), str(tmp_path / "chk"))
+    got = sorted(((r["order_id"], r["source_file"], r["customer_id"]) for r in out.collect()), key=repr)
+    assert got == sorted([(1, "h0", 7), (None, "h0", 7), (None, "h0", 7), (2, "h3", 7), (3, "h40", None), (4, "h90", 7)], key=repr)

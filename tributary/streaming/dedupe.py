@@ -1,55 +1,48 @@
-"""Dropping redelivered copies from a stream, with bounded state.
-
-Within a micro-batch each key keeps its earliest copy (a grouped ``min``,
-combined map-side, so a key with many copies is cheap).  Across batches a
-state table of keys already emitted, with their first landing time, filters
-later copies.  The state only keeps keys whose first copy landed within
-``delay`` of the newest landing time seen: copies are promised to land
-within that delay, so older keys can no longer repeat.  Snapshot ``n`` of the
-state and output folder ``n`` are both keyed by the batch id, so a replay is
-harmless.  Rows without a key pass through unchanged.
+"""Dropping redelivered copies from a stream, with state that the watermark bounds.
+
+Spark's own state store remembers which keys have been emitted.  A key's entry expires when
+the watermark, the newest landing time less the delay, is past its first copy by the delay:
+copies are promised to land within it, so no later one can come.  Within a micro-batch the
+earliest copy of a new key is emitted.  Rows without a key pass through unchanged and meet in
+no state.  The table and the checkpoint commit each micro-batch together, so a restart
+neither loses nor repeats a row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from tributary.operators.dedupe import first_per_key
-from tributary.streaming.runner import BatchFolders, Snapshots, committed, drain
-
-
-def dedupe_stream(
-    spark: SparkSession,
-    rows: DataFrame,
-    key: str,
-    time_col: str,
-    delay_hours: float,
-    state_root: str,
-    output_root: str,
-    checkpoint: str,
-) -> DataFrame:
-    """Emit each key's first copy once; returns the output table."""
-    key_type = rows.schema[key].dataType
-    state_schema = T.StructType([T.StructField(key, key_type), T.StructField(time_col, T.TimestampType())])
-    snaps = Snapshots(spark, state_root, lambda: spark.createDataFrame([], state_schema))
-    out = BatchFolders(spark, output_root)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        if committed(spark, snaps.path(batch_id)):
-            return
-        prev = snaps.previous(batch_id)
-        firsts = first_per_key(batch, [key], time_col)
-        keyed = firsts.filter(F.col(key).isNotNull())
-        fresh = keyed.join(prev.select(key), key, "left_anti")
-        out.write(batch_id, fresh.unionByName(firsts.filter(F.col(key).isNull())))
-        seen = prev.unionByName(fresh.select(key, time_col))
-        horizon = seen.agg(F.max(time_col)).first()[0]
-        if horizon is not None:
-            cutoff = F.lit(horizon) - F.make_dt_interval(secs=F.lit(delay_hours * 3600.0))
-            seen = seen.filter(F.col(time_col) > cutoff)
-        seen.write.mode("overwrite").parquet(snaps.path(batch_id))
-
-    drain(rows.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint))
-    return out.read().drop("batch_id")
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from tributary.streaming.append import append_stream
+
+
+def first_copies(rows: DataFrame, key: str, time_col: str, delay_hours: float) -> DataFrame:
+    """The first copy of every key of a stream, and all rows without a key."""
+    columns, delay_ms = rows.columns, int(delay_hours * 3_600_000)
+    order = [time_col, *[c for c in columns if c not in (key, time_col)]]
+
+    def emit(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+        elif not state.exists:
+            copies = pd.concat(list(frames))
+            first = copies if len(copies) == 1 else copies.sort_values(order, na_position="first").head(1)
+            state.update((True,))
+            state.setTimeoutTimestamp(int(first[time_col].iloc[0].timestamp() * 1000) + delay_ms)
+            yield first[columns]
+
+    watched = rows.withWatermark(time_col, f"{delay_ms} milliseconds")
+    keyed = watched.filter(F.col(key).isNotNull()).groupBy(key).applyInPandasWithState(
+        emit, rows.schema, "seen boolean", "append", GroupStateTimeout.EventTimeTimeout)
+    return keyed.union(watched.filter(F.col(key).isNull()))
+
+
+def dedupe_stream(spark: SparkSession, rows: DataFrame, key: str, time_col: str, delay_hours: float,
+                  table_path: str, checkpoint: str) -> DataFrame:
+    """Drain the stream's first copies into an append-only table; returns the table."""
+    append_stream(first_copies(rows, key, time_col, delay_hours), table_path, checkpoint)
+    return spark.read.parquet(table_path)
