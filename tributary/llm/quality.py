@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.columnar import byte_table, run_sums, text_blocks, words_of
+from tributary.llm.columnar import byte_table, run_sums, text_blocks, words_of, xxh64
 from tributary.llm.sampling import training_sample
 
 _WORDS = byte_table(b" \t\n\v\f\r")
@@ -54,21 +54,15 @@ def statistics(column: pa.Array) -> np.ndarray:
         count = np.diff(words.first)
         lengths = words.ends - words.starts
         owner = np.repeat(np.arange(n), count)
-        padded = np.zeros(len(words.joined) + 8, np.uint8)
-        padded[:-8] = words.joined
-        heads = np.ndarray(len(words.joined) + 1, "<u8", padded, strides=(1,))[words.starts]
-        heads = heads << (8 * np.maximum(8 - lengths, 0)).astype(np.uint64)
         letters = np.diff(words_of(data, bounds, _LETTERS).first)
         breaks = np.flatnonzero(data == 10)
         lines = np.diff(np.searchsorted(breaks, bounds))
         starts = np.concatenate([[0], breaks[:-1] + 1])
-        eight = np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(7, np.uint8)]), strides=(1,))
-        ends = eight[starts] ^ (eight[np.maximum(breaks - 8, starts)] << np.uint64(1)) ^ (breaks - starts).astype(np.uint64)
         symbols = np.concatenate([[0], np.cumsum(words.joined[words.ends - 1] < 48)])
         out[row:stop] = np.stack([
             np.log1p(size), np.log1p(count), run_sums(lengths, count, np.int64) / np.maximum(count, 1),
-            *shares, _distinct_share(owner, heads ^ lengths.astype(np.uint64), n),
-            np.log(size / lines), _distinct_share(np.repeat(np.arange(n), lines), ends, n),
+            *shares, _distinct_share(owner, xxh64(words.joined, words.starts, words.ends), n),
+            np.log(size / lines), _distinct_share(np.repeat(np.arange(n), lines), xxh64(data, starts, breaks), n),
             letters / np.maximum(count, 1), np.diff(symbols[words.first]) / np.maximum(count, 1),
             np.sqrt(run_sums(lengths.astype(np.float64) ** 2, count, np.float64) / np.maximum(count, 1)),
         ], 1)
