@@ -43,6 +43,20 @@ def _distinct_share(owner: np.ndarray, keys: np.ndarray, texts: int) -> np.ndarr
     return np.where(every, np.bincount(owner[first], minlength=texts) / np.maximum(every, 1), 1.0)
 
 
+def _line_keys(data: np.ndarray, starts: np.ndarray, breaks: np.ndarray) -> np.ndarray:
+    """A 64-bit key of every line, from all its bytes and their places.
+
+    Hashing each length of line in turn would take a pass for almost every line.
+    """
+    sizes = breaks + 1 - starts
+    place = np.arange(len(data), dtype=np.uint64) - np.repeat(starts, sizes).astype(np.uint64)
+    with np.errstate(over="ignore"):
+        mixed = (place * np.uint64(256) + data) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        mixed ^= mixed >> np.uint64(29)
+        return np.add.reduceat(mixed, starts)
+
+
 def statistics(column: pa.Array) -> np.ndarray:
     """One row of statistics for each text; null counts as empty."""
     out = np.zeros((len(column), 16), np.float32)
@@ -62,7 +76,7 @@ def statistics(column: pa.Array) -> np.ndarray:
         out[row:stop] = np.stack([
             np.log1p(size), np.log1p(count), run_sums(lengths, count, np.int64) / np.maximum(count, 1),
             *shares, _distinct_share(owner, xxh64(words.joined, words.starts, words.ends), n),
-            np.log(size / lines), _distinct_share(np.repeat(np.arange(n), lines), xxh64(data, starts, breaks), n),
+            np.log(size / lines), _distinct_share(np.repeat(np.arange(n), lines), _line_keys(data, starts, breaks), n),
             letters / np.maximum(count, 1), np.diff(symbols[words.first]) / np.maximum(count, 1),
             np.sqrt(run_sums(lengths.astype(np.float64) ** 2, count, np.float64) / np.maximum(count, 1)),
         ], 1)
