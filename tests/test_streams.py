@@ -111,6 +111,9 @@ def test_cdc_streams_equal_batch_for_out_of_order_batches(spark):
     v2 = cdc_streams.scd2_stream(spark, stream, cdc.CUSTOMER_CHANGES, f"{root}/events", f"{root}/versions",
                                  f"{root}/chk2")
     assert {(r["customer_id"], r["city"], r["__START_AT"], r["__END_AT"]) for r in v2.collect()} == SCD2
+    # A batch writes versions of the customers in its own events only.
+    written = spark.read.parquet(f"{root}/versions/batch_id=1")
+    assert {r["customer_id"] for r in written.collect()} <= {r[0] for r in files[1]}
     stream = landed_files(spark, f"{root}/landing", CUSTOMER_CHANGE_SCHEMA, max_files_per_batch=1)
     v1 = cdc_streams.scd1_stream(spark, stream, cdc.CUSTOMER_CHANGES, f"{root}/changes", f"{root}/chk1")
     assert {r["customer_id"]: r["city"] for r in v1.collect()} == SCD1

@@ -23,6 +23,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tributary.operators.ordering import with_neighbor, with_running_max
 
@@ -43,11 +44,11 @@ class ChangeSpec:
     def is_delete(self) -> Column:
         return F.coalesce(F.expr(self.delete_when), F.lit(False))
 
-    def payload_of(self, df: DataFrame) -> list[str]:
+    def payload_of(self, df: DataFrame | T.StructType) -> list[str]:
         if self.payload:
             return list(self.payload)
         skip = set(self.keys) | {self.sequence_by} | set(self.exclude)
-        return [c for c in df.columns if c not in skip]
+        return [c for c in (df.names if isinstance(df, T.StructType) else df.columns) if c not in skip]
 
 
 # Customer change events: key customer_id, ordered by sequence_num.
@@ -149,6 +150,13 @@ def scd2(changes: DataFrame, spec: ChangeSpec, num_segments: int | None = None)
     )
 
 
+def versions_schema(events: T.StructType, spec: ChangeSpec) -> T.StructType:
+    """Columns of the type 2 table that ``scd2`` makes from such events."""
+    sequence = events[spec.sequence_by].dataType
+    return T.StructType([*[events[c] for c in (*spec.keys, *spec.payload_of(events))],
+                         T.StructField(START, sequence), T.StructField(END, sequence)])
+
+
 def scd2_current(versions: DataFrame) -> DataFrame:
     """Open versions of a type 2 table: the current row of each live key."""
     return versions.filter(F.col(END).isNull()).drop(END)

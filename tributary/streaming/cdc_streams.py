@@ -12,8 +12,8 @@ the simpler variant that rewrites a full snapshot per batch.
 
 Type 2: a late older event can split a range, and a delete leaves no version
 row, so the versions alone cannot absorb late events.  The events are kept
-(one folder per batch); each batch recomputes the versions of the keys it
-touched from all their events and carries the other keys' versions over.
+(one folder per batch); each batch writes only the versions that its events open
+or end, and readers merge them.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from pyspark.sql import types as T
 
 from tributary.functions.json_changes import tag_messages
 from tributary.operators import cdc
-from tributary.operators.joins import fits_broadcast, join_checked
 from tributary.streaming.runner import BatchFolders, Snapshots, committed, drain
 
 
@@ -114,53 +113,44 @@ def scd2_stream(
 ) -> DataFrame:
     """Keep a type 2 table current; returns its versions after the run.
 
-    A batch can only change a key's versions from the event just before the
-    batch's oldest event for that key (the cut) onwards: earlier versions end
-    at or before the cut and stay as they are.  Each batch therefore rebuilds,
-    per touched key, only the events from the cut on, and carries every other
-    version over.  Keys arriving in order rebuild one or two versions.
+    A batch can only change a key's versions between the event just before the batch's
+    oldest event for that key and the one just after its newest.  Each batch rebuilds
+    these from the kept events and writes them alone; ``read_scd2`` merges the batches.
     """
-    kept = BatchFolders(spark, events_root)
-    empty_versions = cdc.scd2(spark.createDataFrame([], events.schema), spec)
-    snaps = Snapshots(spark, versions_root, lambda: spark.createDataFrame([], empty_versions.schema))
-    keys = list(spec.keys)
-    seq = spec.sequence_by
+    kept, versions = BatchFolders(spark, events_root), BatchFolders(spark, versions_root)
+    kept_schema = T.StructType([*events.schema.fields, T.StructField("batch_id", T.LongType())])
+    keys, seq = list(spec.keys), F.col(spec.sequence_by)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        if committed(spark, snaps.path(batch_id)):
+        if committed(spark, versions.path(batch_id)):
             return
-        kept.write(batch_id, cdc.distinct_events(batch))
-        history = kept.read(T.StructType([*batch.schema.fields, T.StructField("batch_id", T.LongType())])).filter(
-            F.col("batch_id") <= batch_id
-        ).drop("batch_id")
-        oldest = kept.read().filter(F.col("batch_id") == batch_id).groupBy(*keys).agg(F.min(seq).alias("_oldest"))
-        oldest = oldest.persist()
-        small = fits_broadcast(oldest)
-        before = join_checked(history.select(*keys, seq), oldest, keys, broadcast=small).filter(
-            F.col(seq) < F.col("_oldest"))
-        prior = before.groupBy(*keys).agg(F.max(seq).alias("_prior"))
-        cut = oldest.join(prior, keys, "left").select(*keys, F.coalesce("_prior", "_oldest").alias("_cut"))
-        cut = cut.persist()
-        # The smallest cut, one number: as a literal it reaches the Parquet scan, so
-        # files of older batches whose sequences all lie below it are skipped.
-        floor = cut.agg(F.min("_cut")).first()[0]
-        recent = history if floor is None else history.filter(F.col(seq) >= F.lit(floor))
-        redo_events = join_checked(recent, cut, keys, broadcast=small).filter(
-            F.col(seq) >= F.col("_cut")).drop("_cut")
-        redo = cdc.scd2(redo_events, spec)
-
-        def step(prev: DataFrame) -> DataFrame:
-            carry = join_checked(prev, cut, keys, "left", broadcast=small).filter(
-                F.col("_cut").isNull() | (F.col(cdc.START) < F.col("_cut"))
-            ).drop("_cut")
-            return carry.unionByName(redo.select(*prev.columns))
-
-        snaps.apply(batch_id, step)
-        cut.unpersist()
-        oldest.unpersist()
+        kept.write(batch_id, cdc.orderable(cdc.distinct_events(batch), spec))
+        history = kept.read(kept_schema).filter(F.col("batch_id") <= batch_id)
+        touched = history.filter(F.col("batch_id") == batch_id).groupBy(*keys).agg(
+            F.min(seq).alias("_oldest"), F.max(seq).alias("_newest"))
+        spans = history.select(*keys, seq).join(touched, keys).groupBy(*keys).agg(
+            F.coalesce(F.max(F.when(seq < F.col("_oldest"), seq)), F.min("_oldest")).alias("_from"),
+            F.coalesce(F.min(F.when(seq > F.col("_newest"), seq)), F.max("_newest")).alias("_to"),
+        ).persist()
+        # Two numbers for all keys: as literals they reach the Parquet scan, which skips
+        # files of older batches that lie outside them.
+        low, high = spans.agg(F.min("_from"), F.max("_to")).first()
+        around = history.drop("batch_id").filter(seq.between(F.lit(low), F.lit(high))).join(spans, keys)
+        versions.write(batch_id, cdc.scd2(around.filter(seq.between(F.col("_from"), F.col("_to"))).drop("_from", "_to"), spec))
+        spans.unpersist()
 
     drain(events.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint))
-    return snaps.latest()
+    return read_scd2(spark, versions_root, cdc.versions_schema(events.schema, spec))
+
+
+def read_scd2(spark: SparkSession, versions_root: str, schema: T.StructType) -> DataFrame:
+    """The type 2 table from the versions that each batch rebuilt.
+
+    Later events can only bring a version's end forward, so the smallest known end holds;
+    a version that no event has ended yet has none.
+    """
+    rows = BatchFolders(spark, versions_root).read(schema)
+    return rows.groupBy(*[c for c in schema.names if c != cdc.END]).agg(F.min(cdc.END).alias(cdc.END))
 
 
 def json_scd1_stream(

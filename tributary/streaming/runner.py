@@ -73,10 +73,12 @@ class BatchFolders:
 
     def read(self, schema=None) -> DataFrame:
         reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
         fs, done = _fs(self.spark, f"{self.root}/batch_id=*/_SUCCESS")
         finished = [str(f.getPath().getParent()) for f in fs.globStatus(done) or []]
+        if schema is not None:
+            if not finished:
+                return self.spark.createDataFrame([], schema)
+            reader = reader.schema(schema)
         return reader.option("basePath", self.root).parquet(*(finished or [self.root]))
 
 
