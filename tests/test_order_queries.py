@@ -1,8 +1,10 @@
 """Order jobs against reference SQL over the sf0.01 tables."""
 
+import datetime as dt
+
 import pytest
 
-from tributary.operators import quality
+from tributary.operators import quality, revenue
 from tributary.plans import orders
 from tests.support import assert_same, data_dir, duck
 
@@ -27,6 +29,7 @@ def con():
         (orders.deduplicate_orders, orders.DEDUPLICATE_ORDERS_SQL),
         (orders.micro_batch_row_counts, orders.MICRO_BATCH_ROW_COUNTS_SQL),
         (orders.late_order_landings, orders.LATE_ORDER_LANDINGS_SQL),
+        (orders.tier_upgrades, orders.TIER_UPGRADES_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
@@ -127,3 +130,13 @@ def test_gold_is_replaced_in_a_lasting_schema(spark):
     for _ in range(2):
         orders.gold_customer_revenue(spark, data_dir("sf0.001"), "lasting_gold")
     assert [t.name for t in spark.catalog.listTables("lasting_gold")] == ["gold_customer_revenue"]
+
+
+def test_upgrades_of_a_customer_that_spans_many_tasks(spark):
+    # Made-up orders: no id counts as one customer, and two orders share an instant.
+    start = dt.datetime(2025, 1, 1)
+    rows = [(None, start + dt.timedelta(minutes=i // 2), 5.0) for i in range(1100)] + [(1, start, 500.0), (2, start, 5000.01)]
+    got = revenue.tier_upgrades(spark.createDataFrame(rows, "customer_id int, order_time timestamp, amount double"), num_segments=7)
+    assert sorted((r["customer_id"] or 0, r["customer_tier"], r["revenue"], r["orders"]) for r in got.collect()) == [
+        (0, "GOLD", 2010.0, 402), (0, "PLATINUM", 5010.0, 1002), (0, "SILVER", 510.0, 102),
+        (2, "GOLD", 5000.01, 1), (2, "PLATINUM", 5000.01, 1), (2, "SILVER", 5000.01, 1)]

@@ -112,3 +112,30 @@ def with_running_max(
     return joined.withColumn(name, F.greatest(F.col(name), F.col("_carry"))).drop(
         "_carry", "_value", SEGMENT
     )
+
+
+def with_running_sums(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    num_segments: int | None = None,
+) -> DataFrame:
+    """Replace each of ``values`` by its sum over this row and all earlier rows of the same
+    key in ``order``, which must be unique within a key.  A null key is a key of its own."""
+    seg = segmented(df, keys, order, num_segments)
+    upto = Window.partitionBy(*keys, SEGMENT).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = seg.withColumns({v: F.sum(v).over(upto) for v in values})
+
+    before = Window.partitionBy(*keys).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
+    totals = seg.groupBy(*keys, SEGMENT).agg(*[F.sum(v).alias(v) for v in values])
+    earlier = [F.sum(v).over(before).alias(f"_before_{v}") for v in values]
+    carried = totals.select(*[F.col(k).alias(f"_key_{k}") for k in keys], F.col(SEGMENT).alias("_at"), *earlier)
+    carried = carried.filter(F.coalesce(*[F.col(f"_before_{v}") for v in values]).isNotNull())
+
+    same = F.col(SEGMENT) == F.col("_at")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_key_{k}"))
+    joined = within.join(F.broadcast(carried), same, "left")
+    sums = {v: F.col(v) + F.coalesce(F.col(f"_before_{v}"), F.lit(0)) for v in values}
+    return joined.withColumns(sums).select(*df.columns)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.columns import TIER_THRESHOLDS, tier
+from tributary.operators.ordering import with_running_sums
 
 
 def grouped_revenue(
@@ -65,6 +66,24 @@ def customer_tiers(silver: DataFrame) -> DataFrame:
     ).select("customer_id", "total_revenue", "customer_tier")
 
 
+def tier_upgrades(orders: DataFrame, time_col: str = "order_time", num_segments: int | None = None) -> DataFrame:
+    """When each customer's growing revenue first passed the threshold of each tier.
+
+    ``orders`` have positive amounts.  Orders of one instant are summed first, so they count
+    together; a customer with very many orders is split over several tasks.
+    """
+    instants = orders.groupBy("customer_id", time_col).agg(
+        F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("orders"))
+    grown = with_running_sums(instants, ["customer_id"], [time_col], ["revenue", "orders"], num_segments)
+    grown = grown.withColumn("revenue", F.round("revenue", 2))
+    reached = F.struct(F.col(time_col).alias("reached_at"), "revenue", "orders")
+    firsts = grown.groupBy("customer_id").agg(
+        *[F.min(F.when(F.col("revenue") > above, reached)).alias(name) for name, above in TIER_THRESHOLDS])
+    tiers = [F.struct(F.lit(name).alias("customer_tier"), F.col(name).alias("_first")) for name, _ in TIER_THRESHOLDS]
+    return firsts.select("customer_id", F.inline(F.array(*tiers))).filter("_first IS NOT NULL").select(
+        "customer_id", "customer_tier", "_first.*")
+
+
 def tier_summary(gold: DataFrame) -> DataFrame:
     """Groups and revenue per tier of a gold summary."""
     return gold.groupBy("customer_tier").agg(

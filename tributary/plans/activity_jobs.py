@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.operators.windows import windowed_sum
-from tributary.plans.common import read
+from tributary.plans.common import Run, read
 from tributary.streaming.windows import is_late
 
 
@@ -25,6 +25,33 @@ FROM activity_stream GROUP BY ALL
 """
 
 
+def late_window_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """The window totals that change when the rows the stream discarded as late are added.
+
+    The job writes the corrected totals of all windows and returns those with late rows.
+    Both totals come from the rows themselves, so a repeated job adds nothing twice.
+    """
+    events = read(spark, root, "activity_stream").withColumn("_late", is_late("event_time", "arrived_at"))
+    totals = events.groupBy(F.window("event_time", "30 seconds").alias("window"), "user_id").agg(
+        F.count_if("_late").alias("rows_late"),
+        F.sum(F.when(~F.col("_late"), F.col("amount"))).alias("total_before"),
+        F.sum("amount").alias("total_after"),
+    )
+    corrected = Run(spark, "late-corrections").publish(
+        totals, "corrected_user_totals", "Totals per user and 30-second window, late rows included.")
+    return corrected.filter("rows_late > 0")
+
+
+LATE_WINDOW_CORRECTIONS_SQL = """
+WITH e AS (
+  SELECT *, time_bucket(INTERVAL 30 SECOND, event_time, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS start FROM activity_stream),
+l AS (SELECT *, start + INTERVAL 90 SECOND <= arrived_at AS late FROM e)
+SELECT {'start': start, 'end': start + INTERVAL 30 SECOND} AS window, user_id, COUNT(*) FILTER (WHERE late) AS rows_late,
+       SUM(amount) FILTER (WHERE NOT late) AS total_before, SUM(amount) AS total_after
+FROM l GROUP BY start, user_id HAVING COUNT(*) FILTER (WHERE late) > 0
+"""
+
+
 def stream_lag_by_hour(spark: SparkSession, root: str, delay_s: int = 60) -> DataFrame:
     """Per UTC hour of arrival: rows, the watermark and its lag, late rows and the busiest user.
 

@@ -80,6 +80,12 @@ def revenue_tier(spark: SparkSession, root: str) -> DataFrame:
     return revenue.customer_tiers(silver)
 
 
+def tier_upgrades(spark: SparkSession, root: str) -> DataFrame:
+    """When each customer's completed-order revenue first reached each tier."""
+    orders = completed_orders(read(spark, root, "order_feed")).filter("amount > 0")
+    return revenue.tier_upgrades(orders)
+
+
 def flagged_orders(spark: SparkSession, root: str) -> tuple[DataFrame, Observation]:
     """Completed orders with a ``violated`` flag for unknown regions, and an
     ``Observation`` that holds the violation count once the rows are computed."""
@@ -262,6 +268,17 @@ FROM order_feed WHERE status = 'COMPLETED' AND amount > 0
 GROUP BY customer_id
 """
 
+TIER_UPGRADES_SQL = """
+WITH i AS (SELECT customer_id, order_time, SUM(amount) AS amount, COUNT(*) AS n FROM order_feed
+           WHERE status = 'COMPLETED' AND amount > 0 GROUP BY customer_id, order_time),
+g AS (SELECT customer_id, order_time, ROUND(SUM(amount) OVER w, 2) AS revenue, SUM(n) OVER w AS orders
+      FROM i WINDOW w AS (PARTITION BY customer_id ORDER BY order_time)),
+t(customer_tier, above) AS (VALUES ('SILVER', 500), ('GOLD', 2000), ('PLATINUM', 5000))
+SELECT customer_id, customer_tier, order_time AS reached_at, revenue, CAST(orders AS BIGINT) AS orders
+FROM g JOIN t ON revenue > above
+QUALIFY ROW_NUMBER() OVER (PARTITION BY customer_id, customer_tier ORDER BY order_time) = 1
+"""
+
 DEDUPLICATE_ORDERS_SQL = """
 SELECT order_id, order_time, customer_id, amount, region, status, source_file, landed_at
 FROM (SELECT *, ROW_NUMBER() OVER (
