@@ -26,10 +26,11 @@ from tributary.llm.storage import saved
 
 #: All ASCII but letters and digits.
 _SPLIT = byte_table(bytes(b for b in range(128) if not chr(b).isalnum()))
-_TABLE_BITS = 18
+#: Slots of the shift table for each pattern: windows overlap, so each adds about a word of new blocks.
+_SLOTS = 32
 _STRIDE = 512
-#: Test text searched for in one pass over the documents.
-PASS_BYTES = 16 << 20
+#: Test text searched for in one pass over the documents; its tables take some 80 times as much.
+PASS_BYTES = 4 << 20
 
 
 class Patterns(NamedTuple):
@@ -37,7 +38,7 @@ class Patterns(NamedTuple):
 
     shortest: int
     block: int
-    shifts: np.ndarray
+    shifts: np.ndarray  # one byte each; a power of two of them
     suffixes: np.ndarray  # sorted; one entry per pattern
     texts: list[bytes]
     items: list[list[int]]
@@ -50,10 +51,10 @@ def _blocks(data: np.ndarray, width: int) -> np.ndarray:
     return whole if width in (4, 8) else whole & np.uint32((1 << 8 * width) - 1)
 
 
-def _slot(block: np.ndarray) -> np.ndarray:
+def _slot(block: np.ndarray, shifts: np.ndarray) -> np.ndarray:
     with np.errstate(over="ignore"):
         mixed = block.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
+    return (mixed >> np.uint64(65 - len(shifts).bit_length())).astype(np.int64)
 
 
 def _padded(data: bytes | np.ndarray, more: int = 8) -> np.ndarray:
@@ -72,12 +73,13 @@ def compile_patterns(windows: dict[bytes, set[int]]) -> list[Patterns]:
     for texts in groups.values():
         m = min(map(len, texts))
         block = 8 if m >= 16 else 3
-        shifts = np.full(1 << _TABLE_BITS, m - block + 1, np.int32)
+        shifts = np.full(1 << max(16, (_SLOTS * len(texts)).bit_length()), min(m - block + 1, 255), np.uint8)
         heads = np.frombuffer(b"".join(t[:m] for t in texts) + bytes(8), np.uint8)
         values = _blocks(heads, block)
         starts = np.arange(len(texts)) * m
+        # Later blocks allow smaller shifts, so the last one written to a slot is the safe one.
         for at in range(m - block + 1):
-            np.minimum.at(shifts, _slot(values[starts + at]), m - block - at)
+            shifts[_slot(values[starts + at], shifts)] = min(m - block - at, 255)
         suffix = values[starts + m - block]
         order = np.argsort(suffix, kind="stable")
         texts = [texts[i] for i in order]
@@ -97,7 +99,7 @@ def search(data: np.ndarray, patterns: Patterns) -> tuple[np.ndarray, np.ndarray
     places, numbers = [], []
     while len(at):
         here = values[at + m - block]
-        shift = patterns.shifts[_slot(here)]
+        shift = patterns.shifts[_slot(here, patterns.shifts)]
         still = np.flatnonzero(shift == 0)
         if len(still):
             low = np.searchsorted(patterns.suffixes, here[still], "left")
