@@ -31,6 +31,8 @@ from tributary.llm.suffix_array import permuted_common_prefixes, suffix_array
 ANCHOR = 16
 BLOCK_BYTES = 1 << 20
 SLICE = 1 << 15
+#: Text for each shard, which one task holds as a whole.
+SHARD_BYTES = 32 << 20
 #: Places of an anchor in its window that are tried together.
 STEP = 9
 #: Stands for a missing doc_id: larger than any other.
@@ -56,7 +58,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = batch.column(0).fill_null(NO_ID).to_numpy()
         for row, stop, data, bounds in text_blocks(batch.column(1), max_bytes=BLOCK_BYTES):
             yield pa.RecordBatch.from_pydict({
-                "block": [number], "ids": [ids[row:stop].tobytes()], "bounds": [bounds.tobytes()], "data": [_pack(data, 6)],
+                "block": [number], "size": [len(data)], "ids": [ids[row:stop].tobytes()], "bounds": [bounds.tobytes()],
+                "data": [_pack(data, 6)],
             })
             number += 1
 
@@ -233,9 +236,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     other; rows without one count as later than all others.
     """
     spark = docs.sparkSession
-    shards = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = saved(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _blocks, "block long, ids binary, bounds binary, data binary"), "blocks")
+        _blocks, "block long, size long, ids binary, bounds binary, data binary"), "blocks")
+    size = blocks.agg(F.sum("size")).first()[0] or 0
+    shards = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARD_BYTES))
 
     def list_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
