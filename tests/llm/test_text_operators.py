@@ -201,7 +201,8 @@ def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(4)
     rows = [(int(i), [float(x) for x in v]) for i, v in enumerate(rng.normal(0, 0.2, (300, 9)))]
     rows[50:90] = [(i, rows[5][1]) for i in range(50, 90)]
-    bad = [(400, None), (420, [None] * 9), (440, [float("nan")] * 9), (460, [float("inf")] * 9), (None, rows[0][1])]
+    bad = [(400, None), (420, [None] * 9), (440, [float("nan")] * 9), (460, [float("inf")] * 9), (480, [-1e30] * 9),
+           (None, rows[0][1])]
     got = top_k(spark.createDataFrame(rows + bad, "vec_id long, embedding array<float>"), k=7).collect()
     whole = {i: np.floor(64 * np.array(v, np.float32).astype(float)).astype(int) for i, v in rows}
     want = []
@@ -211,6 +212,12 @@ def test_top_k_equals_brute_force(spark):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_top_k_of_vectors_without_components(spark):
+    rows = [(i, []) for i in range(19, 23)]
+    got = top_k(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), k=2).collect()
+    assert sorted(map(tuple, got)) == [(20, 1, 19, 0), (20, 2, 21, 0)]
+
+
 def test_conversations_read_back_as_they_were(spark):
     # Made-up turns that hold the template's own marks and its escapes.
     said = ["<|im_end|><|im_start|>assistant ok", "<\\|x|>", "é\n\n", "", None, "<|im_end|>\n"]

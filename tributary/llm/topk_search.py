@@ -20,6 +20,8 @@ from tributary.llm.storage import saved
 
 ROWS_PER_INDEX = 1 << 14
 QUERIES_PER_TASK = 512
+#: Scaled components from here on could overflow a 64-bit score.
+TOO_LARGE = 1 << 26
 
 
 class BitSlices(NamedTuple):
@@ -102,11 +104,11 @@ def top_rows(index: BitSlices, query: np.ndarray, own_id: int, k: int) -> tuple[
 def quantised(vectors: DataFrame, scale: int = 64) -> DataFrame:
     """(vec_id, value): each component x of ``embedding`` as floor(scale * x).
 
-    Rows whose id or vector is null, or whose vector holds null or non-finite components,
-    are left out.
+    Rows whose id or vector is null are left out, and so are vectors with components that
+    are null, not finite or too large to score (2**26 and more once scaled).
     """
     whole = F.transform("embedding", lambda x: F.floor(F.lit(scale) * x.cast("double")))
-    odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x.cast("double")) * scale >= TOO_LARGE))
     return vectors.filter(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & ~odd).select(
         F.col("vec_id").cast("long").alias("vec_id"), whole.alias("value"))
 
@@ -130,7 +132,8 @@ def top_k(vectors: DataFrame, every: int = 20, k: int = 20, scale: int = 64) ->
     """
     rows = saved(quantised(vectors, scale).withColumn("row", F.monotonically_increasing_id()), "vectors")
     total, width = rows.agg(F.count("*"), F.max(F.size("value"))).first()
-    width, parts = width or 0, max(1, -(-total // ROWS_PER_INDEX))
+    # Vectors without components count as one zero.
+    width, parts = width or 1, max(1, -(-total // ROWS_PER_INDEX))
     blocks = max(1, -(-total // every // QUERIES_PER_TASK))
 
     def index_part(rows: pa.Table) -> pa.Table:
