@@ -157,6 +157,37 @@ def versions_schema(events: T.StructType, spec: ChangeSpec) -> T.StructType:
                          T.StructField(START, sequence), T.StructField(END, sequence)])
 
 
+def changed_versions(history: DataFrame, fresh: DataFrame, spec: ChangeSpec) -> DataFrame:
+    """The type 2 versions that the ``fresh`` events, which ``history`` holds too, open or end.
+
+    Per key these lie between the event just before its oldest fresh event and the one just
+    after its newest.  ``merged_versions`` joins the results of many calls.
+    """
+    keys, seq = list(spec.keys), F.col(spec.sequence_by)
+    touched = fresh.groupBy(*keys).agg(F.min(seq).alias("_oldest"), F.max(seq).alias("_newest"))
+    spans = history.select(*keys, seq).join(touched, keys).groupBy(*keys).agg(
+        F.coalesce(F.max(F.when(seq < F.col("_oldest"), seq)), F.min("_oldest")).alias("_from"),
+        F.coalesce(F.min(F.when(seq > F.col("_newest"), seq)), F.max("_newest")).alias("_to"),
+    ).persist()
+    # Two numbers for all keys: as literals they reach the Parquet scan, which skips files
+    # of older events that lie outside them.
+    low, high = spans.agg(F.min("_from"), F.max("_to")).first()
+    around = history.filter(seq.between(F.lit(low), F.lit(high))).join(spans, keys)
+    # The result reads a checkpoint of these events, so the spans are done with after this.
+    versions = scd2(around.filter(seq.between(F.col("_from"), F.col("_to"))).drop("_from", "_to"), spec)
+    spans.unpersist()
+    return versions
+
+
+def merged_versions(parts: DataFrame) -> DataFrame:
+    """The type 2 table from the versions that ``changed_versions`` gave over time.
+
+    Later events can only bring a version's end forward, so the smallest known end holds;
+    a version that no event has ended yet has none.
+    """
+    return parts.groupBy(*[c for c in parts.columns if c != END]).agg(F.min(END).alias(END))
+
+
 def scd2_current(versions: DataFrame) -> DataFrame:
     """Open versions of a type 2 table: the current row of each live key."""
     return versions.filter(F.col(END).isNull()).drop(END)

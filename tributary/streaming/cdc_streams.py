@@ -113,44 +113,27 @@ def scd2_stream(
 ) -> DataFrame:
     """Keep a type 2 table current; returns its versions after the run.
 
-    A batch can only change a key's versions between the event just before the batch's
-    oldest event for that key and the one just after its newest.  Each batch rebuilds
-    these from the kept events and writes them alone; ``read_scd2`` merges the batches.
+    Each batch writes only the versions that its events open or end; ``read_scd2`` merges
+    the batches.
     """
     kept, versions = BatchFolders(spark, events_root), BatchFolders(spark, versions_root)
     kept_schema = T.StructType([*events.schema.fields, T.StructField("batch_id", T.LongType())])
-    keys, seq = list(spec.keys), F.col(spec.sequence_by)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         if committed(spark, versions.path(batch_id)):
             return
         kept.write(batch_id, cdc.orderable(cdc.distinct_events(batch), spec))
         history = kept.read(kept_schema).filter(F.col("batch_id") <= batch_id)
-        touched = history.filter(F.col("batch_id") == batch_id).groupBy(*keys).agg(
-            F.min(seq).alias("_oldest"), F.max(seq).alias("_newest"))
-        spans = history.select(*keys, seq).join(touched, keys).groupBy(*keys).agg(
-            F.coalesce(F.max(F.when(seq < F.col("_oldest"), seq)), F.min("_oldest")).alias("_from"),
-            F.coalesce(F.min(F.when(seq > F.col("_newest"), seq)), F.max("_newest")).alias("_to"),
-        ).persist()
-        # Two numbers for all keys: as literals they reach the Parquet scan, which skips
-        # files of older batches that lie outside them.
-        low, high = spans.agg(F.min("_from"), F.max("_to")).first()
-        around = history.drop("batch_id").filter(seq.between(F.lit(low), F.lit(high))).join(spans, keys)
-        versions.write(batch_id, cdc.scd2(around.filter(seq.between(F.col("_from"), F.col("_to"))).drop("_from", "_to"), spec))
-        spans.unpersist()
+        fresh = history.filter(F.col("batch_id") == batch_id)
+        versions.write(batch_id, cdc.changed_versions(history.drop("batch_id"), fresh, spec))
 
     drain(events.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint))
     return read_scd2(spark, versions_root, cdc.versions_schema(events.schema, spec))
 
 
 def read_scd2(spark: SparkSession, versions_root: str, schema: T.StructType) -> DataFrame:
-    """The type 2 table from the versions that each batch rebuilt.
-
-    Later events can only bring a version's end forward, so the smallest known end holds;
-    a version that no event has ended yet has none.
-    """
-    rows = BatchFolders(spark, versions_root).read(schema)
-    return rows.groupBy(*[c for c in schema.names if c != cdc.END]).agg(F.min(cdc.END).alias(cdc.END))
+    """The type 2 table from the versions that each batch changed."""
+    return cdc.merged_versions(BatchFolders(spark, versions_root).read(schema).select(*schema.names))
 
 
 def json_scd1_stream(
