@@ -8,6 +8,7 @@ gives the class.  Embeddings and layer are trained together by stochastic gradie
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,22 +23,62 @@ GRAMS = (3, 5, 7)
 SLICE_BYTES = 1 << 18
 
 
+def _gram_counts(words: Words) -> np.ndarray:
+    """How many n-grams of each length every word has, its bounds included."""
+    size = words.ends - words.starts + 2
+    return np.stack([np.maximum(size - n + 1, 1 if n == GRAMS[0] else 0) for n in GRAMS], 1)
+
+
+def _buckets(eight: np.ndarray, shift: np.ndarray | np.uint64, bits: int) -> np.ndarray:
+    """Hashes of the n-grams that start eight-byte stretches; ``shift`` cuts off the rest."""
+    with np.errstate(over="ignore"):
+        mixed = ((eight << shift) ^ shift) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (mixed >> np.uint64(64 - bits)).astype(np.int32)
+
+
+def _shift(n: int) -> np.uint64:
+    return np.uint64(64 - 8 * n)
+
+
+def _stretches(joined: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on, with a space before the first."""
+    padded = np.zeros(len(joined) + 9, np.uint8)
+    padded[0], padded[1:-8] = 32, joined
+    return np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+
+
 def _grams(words: Words, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """(buckets, counts): the hashed n-grams of each word with its bounds, word by word."""
     # Each word is followed by a space; another before it makes both bounds visible.
-    padded = np.zeros(len(words.joined) + 9, np.uint8)
-    padded[0], padded[1:-8] = 32, words.joined
-    eight = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
-    begin, size = words.starts, words.ends - words.starts + 2
-    counts = np.stack([np.maximum(size - n + 1, 1 if n == GRAMS[0] else 0) for n in GRAMS], 1)
+    eight, counts = _stretches(words.joined), _gram_counts(words)
     flat = counts.ravel()
     ends = np.cumsum(flat)
-    at = np.repeat(np.repeat(begin, len(GRAMS)) - ends + flat, flat) + np.arange(ends[-1] if len(ends) else 0)
-    shift = np.repeat(np.tile(np.array([64 - 8 * n for n in GRAMS], np.uint64), len(begin)), flat)
-    with np.errstate(over="ignore"):
-        mixed = ((eight[at] << shift) ^ shift) * np.uint64(0x9E3779B97F4A7C15)
-        mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return (mixed >> np.uint64(64 - bits)).astype(np.int32), counts.sum(1)
+    at = np.repeat(np.repeat(words.starts, len(GRAMS)) - ends + flat, flat) + np.arange(ends[-1] if len(ends) else 0)
+    shift = np.repeat(np.tile(np.array([_shift(n) for n in GRAMS]), len(words.starts)), flat)
+    return _buckets(eight[at], shift, bits), counts.sum(1)
+
+
+def _gram_slices(words: Words, bits: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Yield (first word, stop word, buckets, counts), a slice of the text at a time.
+
+    A word longer than a slice comes alone, its n-grams spread over several slices.
+    """
+    long = np.flatnonzero(words.ends - words.starts > SLICE_BYTES)
+    cuts = np.searchsorted(words.starts, np.arange(0, len(words.joined), SLICE_BYTES))
+    cuts = np.unique(np.concatenate([cuts, long, long + 1, [len(words.starts)]]))
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        low, high = words.starts[a], words.ends[b - 1] + 1
+        if high - low <= SLICE_BYTES + 1 or b - a > 1:
+            some = Words(words.joined[low:high], words.starts[a:b] - low, words.ends[a:b] - low, words.first)
+            yield a, b, *_grams(some, bits)
+            continue
+        eight = _stretches(words.joined[low:high])
+        for n in GRAMS:
+            last = high - low + 2 - n
+            for i in range(0, last, SLICE_BYTES):
+                part = _buckets(eight[i:min(i + SLICE_BYTES, last)], _shift(n), bits)
+                yield a, b, part, np.array([len(part)])
 
 
 @dataclass
@@ -53,14 +94,9 @@ class SubwordClassifier:
     def _word_scores(self, words: Words) -> np.ndarray:
         """The mean score of each word's n-grams, a slice of the words at a time."""
         out = np.zeros((len(words.starts), len(self.classes)), np.float32)
-        cuts = np.searchsorted(words.starts, np.arange(0, len(words.joined), SLICE_BYTES))
-        cuts = np.unique(np.append(cuts, len(words.starts)))
-        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            low, high = words.starts[a], words.ends[b - 1] + 1
-            some = Words(words.joined[low:high], words.starts[a:b] - low, words.ends[a:b] - low, words.first)
-            buckets, grams = _grams(some, self.bits)
-            out[a:b] = run_sums(self.scores[buckets], grams) / np.maximum(grams, 1)[:, None]
-        return out
+        for a, b, buckets, grams in _gram_slices(words, self.bits):
+            out[a:b] += run_sums(self.scores[buckets], grams)
+        return out / np.maximum(_gram_counts(words).sum(1), 1)[:, None].astype(np.float32)
 
     def logits(self, column: pa.Array) -> np.ndarray:
         out = np.tile(self.bias, (len(column), 1)).astype(np.float32)
@@ -79,11 +115,23 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return e / e.sum(1, keepdims=True)
 
 
+def _long_bag(words: Words, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bag of a text longer than a slice."""
+    weight, each = np.zeros(1 << bits), 1 / np.maximum(_gram_counts(words).sum(1), 1)
+    for a, b, buckets, grams in _gram_slices(words, bits):
+        weight += np.bincount(buckets, np.repeat(each[a:b], grams), 1 << bits)
+    some = np.flatnonzero(weight)
+    return some.astype(np.int32), (weight[some] / max(1, len(words.starts))).astype(np.float32)
+
+
 def _bags(texts: pa.Array, bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Each text as n-gram buckets and weights whose product with the table is its vector."""
     out = []
     for row, stop, data, bounds in text_blocks(texts, end="\n", max_bytes=SLICE_BYTES):
         words = words_of(data, bounds, _SPLIT)
+        if len(data) > SLICE_BYTES:
+            out.append(_long_bag(words, bits))
+            continue
         buckets, grams = _grams(words, bits)
         weights = np.repeat(1 / np.maximum(grams, 1), grams)
         ends = np.concatenate([[0], np.cumsum(grams)])[words.first]
