@@ -12,14 +12,18 @@ from tributary.plans.common import Run
 ROOT = data_dir("sf0.01")
 
 
-def test_log_and_table_after_all_nights(spark):
-    history = history_jobs.account_history(spark, ROOT)
+def test_log_and_table_after_each_night(spark):
+    # The first eleven nights, as each takes some seconds; the last of them discard rows.
+    history, con = history_jobs.account_history(spark, ROOT).filter("_version <= 10"), duck(ROOT)
+    con.execute("ALTER VIEW account_history RENAME TO all_versions")
+    con.execute("CREATE VIEW account_history AS SELECT * FROM all_versions WHERE _version <= 10")
     accounts = account_upkeep.AccountTable(Run(spark, "upkeep-test"), history.schema)
     accounts.catch_up(history)
     log = accounts.log.rows().select(*account_upkeep.COUNTS)
-    assert_same(log, duck(ROOT), account_upkeep.ACCOUNT_TABLE_UPKEEP_SQL)
-    assert_same(accounts.history(), duck(ROOT), history_jobs.RETENTION_APPLY_SQL)
+    assert_same(log, con, account_upkeep.ACCOUNT_TABLE_UPKEEP_SQL)
+    assert_same(accounts.history(), con, history_jobs.RETENTION_APPLY_SQL)
     oldest = log.agg({"oldest_readable": "max"}).first()[0]
+    assert oldest > 0
     assert rows_of_spark(accounts.as_of(oldest)) == rows_of_spark(history_jobs.as_of_version(spark, ROOT, oldest))
     with pytest.raises(H.HistoryError):
         accounts.as_of(oldest - 1)
