@@ -42,7 +42,7 @@ def test_repeated_and_failed_nights(spark, monkeypatch):
         raise OSError("the log cannot be written")
 
     with monkeypatch.context() as broken:
-        broken.setattr(accounts.log, "write", fail)
+        broken.setattr(accounts.log, "write_counts", fail)
         with pytest.raises(OSError):
             accounts.catch_up(history)
     for _ in range(2):

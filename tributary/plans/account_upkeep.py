@@ -33,7 +33,7 @@ class AccountTable:
     def __init__(self, run: Run, schema: T.StructType, retain_hours: float = H.DEFAULT_RETAIN_HOURS):
         if retain_hours < 0:
             raise ValueError("the retention period cannot be negative")
-        self.spark, self.retained = run.spark, int(retain_hours * HOUR)
+        self.retained = int(retain_hours * HOUR)
         self.table = RunTable(run.spark, run.table("accounts"), run.path("accounts"), schema, "Account changes within retention.")
         self.log = RunTable(run.spark, run.table("account_upkeep_log"), run.path("log"),
                             T.StructType([T.StructField(c, T.LongType()) for c in (*COUNTS, COMMITTED)]), "What each night's upkeep did.")
@@ -73,7 +73,7 @@ class AccountTable:
         kept = self.table.rows().count()
         line = (version, added, (last["rows_kept"] if last else 0) + added - kept, kept,
                 (last["live_accounts"] if last else 0) + opened - closed, min(v for v, at in times.items() if at >= cutoff), committed)
-        self.log.write(run, self.spark.createDataFrame([line], ", ".join(f"{c} long" for c in (*COUNTS, COMMITTED))).coalesce(1))
+        self.log.write_counts(run, line)
 
     def _fold(self, past: list[int]) -> None:
         """Keep each account's newest row of the versions ``past`` the cutoff, in one partition."""

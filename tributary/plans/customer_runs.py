@@ -34,7 +34,6 @@ class CustomerRuns:
         def table(name: str, schema: T.StructType, comment: str) -> RunTable:
             return RunTable(run.spark, run.table(name), run.path(name), schema, comment)
 
-        self.spark = run.spark
         kinds = {f.name: f for f in CUSTOMER_CHANGE_SCHEMA} | {"_deleted": T.StructField("_deleted", T.BooleanType())}
         self.raw = table("raw_customer_messages", JSON_MESSAGE_SCHEMA, "Change messages as received.")
         self.quarantine = table("quarantined_messages", JSON_MESSAGE_SCHEMA, "Messages that cannot be decoded.")
@@ -74,7 +73,7 @@ class CustomerRuns:
         applied, opened = fresh.agg(F.count(F.lit(1)), F.count_if(~SPEC.is_delete())).first()
         last = self.log.rows().filter(F.col(RUN) < run).orderBy(F.desc(RUN)).select("customers", "versions").first() or (0, 0)
         line = (messages, quarantined, messages - quarantined - applied, added, removed, last[0] + added - removed, last[1] + opened)
-        self.log.write(run, self.spark.createDataFrame([line], ", ".join(f"{c} long" for c in LOG)).coalesce(1))
+        self.log.write_counts(run, line)
 
     def catch_up(self, feed: DataFrame) -> None:
         """Run every UTC date of receipt that the log does not have yet."""
