@@ -209,3 +209,27 @@ def test_copies_are_dropped_within_and_across_batches_and_runs(spark, tmp_path):
         out = dedupe_stream(spark, stream, "order_id", "landed_at", 12, str(tmp_path / "out"), str(tmp_path / "chk"))
     got = sorted(((r["order_id"], r["source_file"], r["customer_id"]) for r in out.collect()), key=repr)
     assert got == sorted([(1, "h0", 7), (None, "h0", 7), (None, "h0", 7), (2, "h3", 7), (3, "h40", None), (4, "h90", 7)], key=repr)
+
+
+def test_dropping_copies_writes_few_files_and_forgets_old_keys(spark, tmp_path):
+    from tributary.sources.tables import ORDER_SCHEMA
+    from tributary.streaming.dedupe import dedupe_stream
+
+    # Made-up orders, a day apart.
+    for n in range(3):
+        rows = [(n, MIDNIGHT, 7, 1.0, None, "COMPLETED", f"f{n}", at(86400 * n + s)) for s in (0, 60)]
+        spark.createDataFrame(rows, ORDER_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "in" / f"f{n}"))
+        for f in (tmp_path / "in" / f"f{n}").glob("*.parquet"):
+            os.utime(f, (1_700_000_000 + n, 1_700_000_000 + n))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        stream = landed_files(spark, str(tmp_path / "in"), ORDER_SCHEMA, max_files_per_batch=1)
+        out = dedupe_stream(spark, stream, "order_id", "landed_at", 6, str(tmp_path / "out"), str(tmp_path / "chk"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(r["order_id"] for r in out.collect()) == [0, 1, 2]
+    written = [f for part in ("out", "chk") for f in (tmp_path / part).rglob("*") if f.is_file()]
+    assert len(written) < 100
+    seen = sorted((tmp_path / "out" / "_seen").iterdir())[-1]
+    assert {r["order_id"] for r in spark.read.parquet(str(seen)).collect()} == {1, 2}
