@@ -3,8 +3,10 @@
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from tributary.llm.decontaminate import contamination, find_passages
 from tributary.llm.line_dedup import remove_boilerplate
 from tributary.llm.packing import pack
 from tributary.llm.quality import score_quality, train_quality
-from tributary.llm.simhash import covering_masks, keep_one_of_each, near_duplicates
+from tributary.llm.simhash import covering_masks, keep_one_of_each, near_duplicates, text_fingerprints
 from tributary.llm.text_labels import detect_language, score_toxicity, train_language, train_toxicity
 from tributary.llm.topk_search import top_k
 
@@ -261,3 +263,22 @@ def test_empty_tables(spark):
                  score_toxicity(docs, train_toxicity(docs, labels)), score_quality(docs, train_quality(docs, labels)),
                  detect_language(docs, train_language(docs.withColumn("lang", F.lit("x"))))):
         assert made.count() == 0
+
+
+def test_fingerprints_take_little_memory_and_long_texts_whole():
+    rng = random.Random(5)
+    # Made-up words; one text has more shingles than are hashed together.
+    texts = [" ".join(rng.choice("abcdefgh") * rng.randint(1, 4) for _ in range(n)) for n in [80_000, 2, 0, *[500] * 2_000]]
+    column = pa.array(texts)
+    tracemalloc.start()
+    try:
+        got = text_fingerprints(column).view(np.uint64)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 40 << 20
+    for text, mark in list(zip(texts, got, strict=True))[:5]:
+        words = text.split()
+        shingles = [" ".join(words[i:i + 3]) for i in range(max(len(words) - 2, min(len(words), 1)))]
+        hashes = [xxhash.xxh64_intdigest(s, seed=42) for s in shingles]
+        assert int(mark) == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))

@@ -22,14 +22,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.columnar import byte_table, text_blocks, words_of, xxh64
+from tributary.llm.columnar import byte_table, run_sums, text_blocks, words_of, xxh64
 from tributary.llm.components import components
 from tributary.llm.storage import saved
 
 BITS = 64
+#: Bytes of text whose words, and shingles whose hashes, are in memory together.
+BLOCK, SLICE = 1 << 19, 1 << 15
 _SPLIT = byte_table(b" \t\n\v\f\r")
 
 
+def _votes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each text, with ``counts`` of the shingles, how many of its hashes have each bit set."""
+    votes, stops = np.zeros((len(counts), BITS), np.int32), np.cumsum(counts)
+    for a in range(0, len(starts), SLICE):
+        b = min(a + SLICE, len(starts))
+        low = starts[a]
+        hashes = xxh64(data[low:ends[a:b].max()], starts[a:b] - low, ends[a:b] - low)
+        ones = np.unpackbits(hashes.astype("<u8").view(np.uint8), bitorder="little").reshape(-1, BITS)
+        first, stop = np.searchsorted(stops, a, "right"), np.searchsorted(stops, b) + 1
+        inside = np.minimum(stops[first:stop], b) - np.maximum((stops - counts)[first:stop], a)
+        votes[first:stop] += run_sums(ones, inside, np.int32)
+    return votes
+
+
 def text_fingerprints(column: pa.Array, shingle: int = 3) -> np.ndarray:
     """The fingerprint of every text, as int64.
 
@@ -37,7 +53,7 @@ def text_fingerprints(column: pa.Array, shingle: int = 3) -> np.ndarray:
     ``shingle`` is one shingle; null or wordless texts have fingerprint zero.
     """
     out = np.zeros(len(column), np.uint64)
-    for row, stop, data, bounds in text_blocks(column, end="\n"):
+    for row, stop, data, bounds in text_blocks(column, end="\n", max_bytes=BLOCK):
         words = words_of(data, bounds, _SPLIT)
         count = np.diff(words.first)
         begins = np.repeat(words.first[:-1], count)
@@ -45,15 +61,12 @@ def text_fingerprints(column: pa.Array, shingle: int = 3) -> np.ndarray:
         at = np.arange(len(words.starts))
         last = np.minimum(at + shingle, stops) - 1
         real = (at + shingle <= stops) | (at == begins)
-        hashes = xxh64(words.joined, words.starts[real], words.ends[last[real]])
+        starts, ends = words.starts[real], words.ends[last[real]]
         shingles = np.maximum(count - shingle + 1, np.minimum(count, 1))
         filled = np.flatnonzero(shingles)
         if not len(filled):
             continue
-        ones = np.unpackbits(hashes.astype("<u8").view(np.uint8), bitorder="little").reshape(-1, BITS)
-        firsts = (np.cumsum(shingles) - shingles)[filled]
-        votes = np.add.reduceat(ones, firsts, axis=0, dtype=np.int32)
-        majority = 2 * votes > shingles[filled][:, None]
+        majority = 2 * _votes(words.joined, starts, ends, shingles[filled]) > shingles[filled][:, None]
         out[row:stop][filled] = np.packbits(majority, axis=1, bitorder="little").view("<u8")[:, 0]
     return out.view(np.int64)
 

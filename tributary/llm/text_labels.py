@@ -29,18 +29,21 @@ def score_toxicity(docs: DataFrame, model: SubwordClassifier, columns: list[str]
     words.  A model that knows one label only gives 0.
     """
     columns = columns or ["doc_id"]
+    # A text that is returned as well is sent to Python once.
+    sent = columns if "text" in columns else [*columns, "text"]
+    text = sent.index("text")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chances = shared.value.probabilities(batch.column(batch.num_columns - 1))
+            chances = shared.value.probabilities(batch.column(text))
             score = chances[:, -1] if chances.shape[1] > 1 else np.zeros(len(chances))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(score, pa.float64())], [*columns, "score"]
+                [*batch.columns[:len(columns)], pa.array(score, pa.float64())], [*columns, "score"]
             )
 
     kinds = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in columns)
-    return docs.select(*columns, docs["text"].alias("_text")).mapInArrow(run, f"{kinds}, score double")
+    return docs.select(*sent).mapInArrow(run, f"{kinds}, score double")
 
 
 def train_language(docs: DataFrame, rows: int = 4_000) -> SubwordClassifier:
